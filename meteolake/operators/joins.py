@@ -1,0 +1,20 @@
+"""Joining a large fact table to a dimension with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are shipped to every task; larger ones
+# are joined by shuffle, where adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``.
+
+    The count runs one small job over the dimension; it never looks at more
+    than ``max_rows + 1`` rows.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
