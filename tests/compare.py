@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -63,6 +64,12 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> int
     """Asserts equal multisets of rows (columns by name); returns the row count."""
     actual = spark_df.toPandas()
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+    expected = expected.copy()
+    for c in actual.columns:
+        sample = actual[c].dropna()
+        first = sample.iloc[0] if len(sample) else None
+        if isinstance(first, datetime.date) and not isinstance(first, datetime.datetime):
+            expected[c] = [None if pd.isna(v) else pd.Timestamp(v).date() for v in expected[c]]
     a, e = _rows(actual, actual.columns), _rows(expected, actual.columns)
     assert len(a) == len(e), f"row counts differ: spark {len(a)} vs reference {len(e)}"
     for ra, re_ in zip(a, e):
