@@ -26,3 +26,24 @@ def calendar_fields(df: DataFrame, ts: str = "ts_local") -> DataFrame:
         "day": F.dayofmonth(ts),
         "hour": F.hour(ts),
     })
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def epoch_seconds(ts_ntz) -> Column:
+    """Whole seconds since 1970 of a UTC TIMESTAMP_NTZ, independent of the session zone."""
+    t = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), t)
+
+
+def epoch_micros(ts_ntz) -> Column:
+    t = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), t)
+
+
+def utc_wall_clock(ts) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock time (TIMESTAMP_NTZ),
+    exactly and whatever the session zone is."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(t), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meteolake.functions.calendar import epoch_seconds
 from meteolake.operators.clearsky import MIN_CLEAR_HOURS
 from meteolake.operators.readings import current_readings
 from meteolake.operators.sequence import carry_forward, islands, previous_row
@@ -18,11 +19,6 @@ MIN_SPELL_DAYS = 3
 MAX_INTERPOLATION_HOURS = 6
 
 
-def _epoch(ts: str) -> F.Column:
-    """Seconds since 1970 of a UTC TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
-
-
 def _current(spark, input_dir, measures=(), condition=None) -> DataFrame:
     return current_readings(read_observations(spark, input_dir), measures, condition)
 
@@ -31,7 +27,7 @@ def reading_gaps(spark: SparkSession, input_dir: str, min_hours: float = GAP_HOU
     """Every silence longer than ``min_hours`` between consecutive readings of a city."""
     cur = _current(spark, input_dir)
     seq = previous_row(cur, ["city"], "ts_utc")
-    gap = (_epoch("ts_utc") - _epoch("prev_ts_utc")) / 3600.0
+    gap = (epoch_seconds("ts_utc") - epoch_seconds("prev_ts_utc")) / 3600.0
     return (seq.where(F.col("prev_ts_utc").isNotNull() & (gap > min_hours))
             .select("city", F.col("prev_ts_utc").alias("gap_start"),
                     F.col("ts_utc").alias("gap_end"), gap.alias("hours")))
@@ -79,7 +75,7 @@ def interpolated_temperature(spark: SparkSession, input_dir: str,
     """The hourly grid with empty hours filled by linear interpolation between
     the nearest earlier and later values at most ``max_hours`` apart."""
     grid = hourly_resampled_temperature(spark, input_dir).withColumn(
-        "_h", (_epoch("hour_utc") / 3600).cast("long"))
+        "_h", (epoch_seconds("hour_utc") / 3600).cast("long"))
     point = F.when(F.col("temperature").isNotNull(), F.struct(F.col("_h").alias("h"), F.col("temperature").alias("v")))
     w = Window.partitionBy("city").orderBy("_h")
     before = F.last(point, ignorenulls=True).over(w.rangeBetween(-max_hours, -1))
@@ -102,7 +98,7 @@ def rolling_24h_temperature(spark: SparkSession, input_dir: str) -> DataFrame:
     city that reports many times an hour is still split by day.
     """
     cur = _current(spark, input_dir, ("temperature",)).where(F.col("temperature").isNotNull())
-    cur = cur.withColumns({"_s": _epoch("ts_utc"), "_day": F.to_date("ts_utc")})
+    cur = cur.withColumns({"_s": epoch_seconds("ts_utc"), "_day": F.to_date("ts_utc")})
     own = cur.withColumn("_own", F.lit(True))
     context = cur.withColumn("_day", F.date_add("_day", 1)).withColumn("_own", F.lit(False))
     both = own.unionByName(context)
@@ -151,7 +147,7 @@ def reporting_sessions(readings: DataFrame, gap_hours: float = GAP_HOURS) -> Dat
     """
     seq = previous_row(readings.select("city", "ts_utc"), ["city"], "ts_utc")
     new = F.col("prev_ts_utc").isNull() | (
-        (_epoch("ts_utc") - _epoch("prev_ts_utc")) > gap_hours * 3600)
+        (epoch_seconds("ts_utc") - epoch_seconds("prev_ts_utc")) > gap_hours * 3600)
     marked = seq.withColumn("_start", F.when(new, F.col("ts_utc")))
     filled = carry_forward(marked, ["city"], "ts_utc", "_start", name="session_start")
     return (filled.groupBy("city", "session_start")
