@@ -56,6 +56,13 @@ def clear_sky_cities(spark: SparkSession, input_dir: str,
     neighbours are filtered out before it.
     """
     facts = localized_facts(spark, input_dir, measures=(), condition="flag", months=months)
+    return clear_sky_from_facts(facts, months, min_hours, min_days)
+
+
+def clear_sky_from_facts(facts: DataFrame, months: Sequence[int] = CLEAR_SKY_MONTHS,
+                         min_hours: int = MIN_CLEAR_HOURS, min_days: int = MIN_CLEAR_DAYS) -> DataFrame:
+    """The clear-sky report over an already localized fact table."""
+    facts = facts.where(F.col("month").isin(sorted(set(months))))
     monthly = qualifying_months(daily_condition_hours(facts), min_hours, min_days)
     return all_months_qualify(monthly, months).orderBy("year", "city")
 
@@ -70,6 +77,11 @@ def clear_sky_cities_mar_may(spark: SparkSession, input_dir: str) -> DataFrame:
 def _monthly_stats(spark, input_dir, key, zero_is_missing=True) -> DataFrame:
     facts = localized_facts(spark, input_dir, MEASURES, condition=None,
                             zero_is_missing=zero_is_missing)
+    return monthly_stats_from_facts(facts, key)
+
+
+def monthly_stats_from_facts(facts: DataFrame, key: str = "country") -> DataFrame:
+    """Monthly statistics of all measures per ``key`` over a localized fact table."""
     stats = measure_statistics(facts, [key, "year", "month"], MEASURES)
     return stats.select("measure", key, "year", "month", "mean", "min", "max", "stddev")
 
@@ -178,8 +190,17 @@ def seasonal_gap_ranking(spark: SparkSession, input_dir: str, current: int = CUR
     """Top-``k`` dense positions per country by ``current``-year gap, with the
     ``previous``-year position; cities without a previous gap are dropped."""
     facts = _temperature_facts(spark, input_dir, years=(previous, current))
-    gaps = season_gap(season_means(facts, years=(previous, current)))
-    ranked = rank_dense(gaps, ["country", "year"], "gap")
+    return gap_ranking_from_facts(facts, current, previous, k, positional=False)
+
+
+def gap_ranking_from_facts(facts: DataFrame, current: int = CURRENT_YEAR, previous: int = PREVIOUS_YEAR,
+                           k: int = TOP_K, positional: bool = False) -> DataFrame:
+    """The seasonal gap ranking over a localized fact table (dense or positional)."""
+    means = season_means(facts, years=(previous, current))
+    if positional:
+        ranked = rank_ordinal(season_gap(means, unpaired="keep"), ["country", "year"], "gap", "city")
+        return _ranking_report(ranked, current, previous, k, "zero").orderBy("country", "currentPosition")
+    ranked = rank_dense(season_gap(means), ["country", "year"], "gap")
     return _ranking_report(ranked, current, previous, k, "drop").orderBy("country", "currentPosition", "city")
 
 
@@ -188,6 +209,4 @@ def seasonal_gap_ranking_positional(spark: SparkSession, input_dir: str, current
     """At most ``k`` cities per country by ordinal position; one-season cities
     keep their one mean as gap; a missing previous position is 0."""
     facts = _temperature_facts(spark, input_dir, years=(previous, current))
-    gaps = season_gap(season_means(facts, years=(previous, current)), unpaired="keep")
-    ranked = rank_ordinal(gaps, ["country", "year"], "gap", "city")
-    return _ranking_report(ranked, current, previous, k, "zero").orderBy("country", "currentPosition")
+    return gap_ranking_from_facts(facts, current, previous, k, positional=True)
