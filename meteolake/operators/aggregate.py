@@ -46,12 +46,11 @@ def measure_statistics(df: DataFrame, keys: Sequence[str], measures: Sequence[st
         aggs += statistics(m, prefix=f"{m}__")
         aggs.append(F.count(m).alias(f"{m}__n"))
     wide = df.groupBy(*keys).agg(*aggs)
-    parts = []
-    for m in measures:
-        parts.append(wide.where(F.col(f"{m}__n") > 0).select(
-            F.lit(m).alias("measure"), *keys,
-            *[F.col(f"{m}__{s}").alias(s) for s in ("mean", "min", "max", "stddev")]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"{m}__n").alias("n"),
+                 *[F.col(f"{m}__{s}").alias(s) for s in ("mean", "min", "max", "stddev")])
+        for m in measures]))
+    return (wide.select(*keys, rows.alias("_m"))
+            .where(F.col("_m.n") > 0)
+            .select(F.col("_m.measure").alias("measure"), *keys,
+                    *[F.col(f"_m.{s}").alias(s) for s in ("mean", "min", "max", "stddev")]))

@@ -82,22 +82,28 @@ def current_readings(observations: DataFrame, measures: Iterable[str] = MEASURES
     if utc_months is not None:
         obs = obs.where(F.month(ts).isin(sorted(set(utc_months))))
 
-    fields: list[Column] = [F.col("received_at")]
+    values: dict[str, Column] = {}
     for m in measures:
-        fields.append(parse_decimal(m).alias(m))
+        values[m] = parse_decimal(m)
         if on_error == "fail":
-            fields.append(measure_problem(m).alias(f"_bad_{m}"))
+            values[f"_bad_{m}"] = measure_problem(m)
     if condition in ("flag", "both"):
-        fields.append(clear_flag("weather_description").alias("is_clear"))
+        values["is_clear"] = clear_flag("weather_description")
     if condition in ("text", "both"):
-        fields.append(F.col("weather_description"))
-
+        values["weather_description"] = F.col("weather_description")
+
+    # One max_by per column keeps every aggregation buffer fixed-width (for
+    # numeric columns), so Spark plans a hash aggregate with map-side
+    # combining instead of a sort.  (city, ts_utc, received_at) identifies a
+    # delivery, so all columns come from the same winning row.
+    aggs = [F.max_by(name, "received_at").alias(name) for name in values]
+    if keep_received_at:
+        aggs.append(F.max("received_at").alias("received_at"))
     latest = (obs
-              .select(normalize_city("city").alias("city"), ts.alias("ts_utc"),
-                      F.struct(*fields).alias("r"))
+              .select(normalize_city("city").alias("city"), ts.alias("ts_utc"), "received_at",
+                      *[c.alias(n) for n, c in values.items()])
               .groupBy("city", "ts_utc")
-              .agg(F.max_by("r", "r.received_at").alias("r"))
-              .select("city", "ts_utc", "r.*"))
+              .agg(*aggs))
 
     if on_error == "fail" and measures:
         bad = F.lit(False)
@@ -108,18 +114,16 @@ def current_readings(observations: DataFrame, measures: Iterable[str] = MEASURES
             F.col("ts_utc").cast("string")))
         latest = latest.drop(*[f"_bad_{m}" for m in measures])
 
-    values = {}
+    typed = {}
     for m in measures:
         v = F.col(m)
         if m == "temperature" and rescale:
             v = rescale_temperature(v)
         if zero_is_missing:
             v = zero_to_null(v)
-        values[m] = v
-    if values:
-        latest = latest.withColumns(values)
-    if not keep_received_at:
-        latest = latest.drop("received_at")
+        typed[m] = v
+    if typed:
+        latest = latest.withColumns(typed)
     return latest
 
 

@@ -65,3 +65,25 @@ def season_gap(means: DataFrame, keys: Sequence[str] = ("year", "country", "city
         return wide.where(F.col("s1").isNotNull() & F.col("s2").isNotNull()).select(
             *keys, paired.alias("gap"))
     return wide.select(*keys, F.coalesce(paired, F.col("s1"), F.col("s2")).alias("gap"))
+
+
+def season_gaps_from_facts(facts: DataFrame, seasons: Mapping[int, Sequence[int]] = SEASONS,
+                           hours: tuple[int, int] = MIDDAY_HOURS, years: Sequence[int] | None = None,
+                           unpaired: str = "drop") -> DataFrame:
+    """``year, country, city, gap`` straight from readings in one aggregation.
+
+    Each season's mean is an ``avg`` over that season's readings only, so the
+    pooled means and their pairing need a single shuffle instead of two.
+    """
+    months = sorted({m for ms in seasons.values() for m in ms})
+    df = filter_calendar(facts.where(F.col("temperature").isNotNull()), years, months, hours)
+    season = season_of(F.col("month"), seasons)
+    labels = sorted(seasons)
+    wide = (df.groupBy("year", "country", "city")
+            .agg(F.avg(F.when(season == labels[0], F.col("temperature"))).alias("s1"),
+                 F.avg(F.when(season == labels[1], F.col("temperature"))).alias("s2")))
+    paired = F.abs(F.col("s2") - F.col("s1"))
+    if unpaired == "drop":
+        return wide.where(F.col("s1").isNotNull() & F.col("s2").isNotNull()).select(
+            "year", "country", "city", paired.alias("gap"))
+    return wide.select("year", "country", "city", F.coalesce(paired, F.col("s1"), F.col("s2")).alias("gap"))

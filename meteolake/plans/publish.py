@@ -65,13 +65,15 @@ def merge_observation_deliveries(spark: SparkSession, input_dir: str,
 # ---------------------------------------------------------------- reports
 
 def report_results(facts: DataFrame) -> dict[str, DataFrame]:
-    """The published reports, all computed from one localized fact table."""
+    """The published reports, all computed from one localized fact table, in
+    report order (by year; by country and month; by country and position)."""
     stats = monthly_stats_from_facts(facts)
-    out = {"clear_sky_cities": clear_sky_from_facts(facts)}
+    out = {"clear_sky_cities": clear_sky_from_facts(facts).orderBy("year", "city")}
     for m in MEASURES:
-        out[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m)
-    out["seasonal_gap_ranking"] = gap_ranking_from_facts(facts)
-    out["seasonal_gap_ranking_positional"] = gap_ranking_from_facts(facts, positional=True)
+        out[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m).orderBy("country", "year", "month")
+    out["seasonal_gap_ranking"] = gap_ranking_from_facts(facts).orderBy("country", "currentPosition", "city")
+    out["seasonal_gap_ranking_positional"] = gap_ranking_from_facts(facts, positional=True).orderBy(
+        "country", "currentPosition")
     return out
 
 

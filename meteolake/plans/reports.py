@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.aggregate import measure_statistics
@@ -20,10 +20,10 @@ from meteolake.operators.clearsky import (
     MIN_CLEAR_DAYS, MIN_CLEAR_HOURS, all_months_qualify, daily_condition_hours, qualifying_months,
 )
 from meteolake.operators.ranking import (
-    collect_ranked_lists, compare_ranks, rank_dense, rank_ordinal,
+    collect_ranked_lists, rank_dense, rank_ordinal,
 )
 from meteolake.operators.readings import MEASURES
-from meteolake.operators.seasons import SEASONS, season_gap, season_means
+from meteolake.operators.seasons import SEASONS, season_gaps_from_facts, season_means
 from meteolake.plans.common import localized_facts
 
 # The clear-sky report's months: February to April.
@@ -64,7 +64,7 @@ def clear_sky_from_facts(facts: DataFrame, months: Sequence[int] = CLEAR_SKY_MON
     """The clear-sky report over an already localized fact table."""
     facts = facts.where(F.col("month").isin(sorted(set(months))))
     monthly = qualifying_months(daily_condition_hours(facts), min_hours, min_days)
-    return all_months_qualify(monthly, months).orderBy("year", "city")
+    return all_months_qualify(monthly, months)
 
 
 def clear_sky_cities_mar_may(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -134,19 +134,19 @@ def city_season_means(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def city_season_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per city and local year with both seasons, |summer mean - winter mean|."""
-    return season_gap(season_means(_temperature_facts(spark, input_dir)))
+    return season_gaps_from_facts(_temperature_facts(spark, input_dir))
 
 
 def season_gap_dense_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dense rank of each city's seasonal gap within its country and year."""
-    gaps = season_gap(season_means(_temperature_facts(spark, input_dir)))
+    gaps = season_gaps_from_facts(_temperature_facts(spark, input_dir))
     return rank_dense(gaps, ["country", "year"], "gap").select(
         "year", "country", "city", "gap", "position")
 
 
 def season_gap_ordinal_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ordinal position of each city's gap (one-season cities keep their one mean)."""
-    gaps = season_gap(season_means(_temperature_facts(spark, input_dir)), unpaired="keep")
+    gaps = season_gaps_from_facts(_temperature_facts(spark, input_dir), unpaired="keep")
     return rank_ordinal(gaps, ["country", "year"], "gap", "city").select(
         "year", "country", "city", "gap", "position")
 
@@ -166,22 +166,34 @@ def top_gap_cities_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
 def gap_rank_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """How each city's dense gap position moved from one local year to the next."""
     ranked = season_gap_dense_ranks(spark, input_dir).select("year", "country", "city", "position")
-    prev = ranked.select((F.col("year") + 1).alias("year"), "country", "city",
-                         F.col("position").alias("lastPosition"))
-    return (ranked.join(prev, ["year", "country", "city"], "inner")
+    w = Window.partitionBy("country", "city").orderBy("year")
+    seq = ranked.withColumns({"_py": F.lag("year").over(w), "lastPosition": F.lag("position").over(w)})
+    return (seq.where(F.col("_py") == F.col("year") - 1)
             .select("country", "city", "year", F.col("position").alias("currentPosition"),
                     "lastPosition",
                     (F.col("lastPosition") - F.col("position")).cast("int").alias("change")))
 
 
 def _ranking_report(ranked: DataFrame, current: int, previous: int, k: int, absent: str) -> DataFrame:
-    cur = ranked.where((F.col("year") == current) & (F.col("position") <= k))
-    prev = ranked.where(F.col("year") == previous)
-    out = compare_ranks(cur.select("country", "city", "position"), prev, ["country", "city"],
-                        absent=absent)
-    return out.select(
+    """Pairs each city's current and previous position in one aggregation.
+
+    A self-join of the ranked table would plan the whole fact pipeline twice
+    (the year filters differ and are pushed below the window); one
+    conditional aggregation per city reads it once.
+    """
+    year, pos = F.col("year"), F.col("position")
+    both = (ranked.where(year.isin(current, previous))
+            .groupBy("country", "city")
+            .agg(F.max(F.when(year == current, pos)).alias("currentPosition"),
+                 F.max(F.when(year == previous, pos)).alias("lastPosition"))
+            .where(F.col("currentPosition") <= k))
+    if absent == "drop":
+        both = both.where(F.col("lastPosition").isNotNull())
+    else:
+        both = both.withColumn("lastPosition", F.coalesce("lastPosition", F.lit(0)))
+    return both.select(
         "country", "city", F.lit(current).alias("currentYear"),
-        F.col("position").alias("currentPosition"), F.lit(previous).alias("lastYear"),
+        F.col("currentPosition").cast("int").alias("currentPosition"), F.lit(previous).alias("lastYear"),
         F.col("lastPosition").cast("int").alias("lastPosition"))
 
 
@@ -196,12 +208,12 @@ def seasonal_gap_ranking(spark: SparkSession, input_dir: str, current: int = CUR
 def gap_ranking_from_facts(facts: DataFrame, current: int = CURRENT_YEAR, previous: int = PREVIOUS_YEAR,
                            k: int = TOP_K, positional: bool = False) -> DataFrame:
     """The seasonal gap ranking over a localized fact table (dense or positional)."""
-    means = season_means(facts, years=(previous, current))
+    years = (previous, current)
     if positional:
-        ranked = rank_ordinal(season_gap(means, unpaired="keep"), ["country", "year"], "gap", "city")
-        return _ranking_report(ranked, current, previous, k, "zero").orderBy("country", "currentPosition")
-    ranked = rank_dense(season_gap(means), ["country", "year"], "gap")
-    return _ranking_report(ranked, current, previous, k, "drop").orderBy("country", "currentPosition", "city")
+        gaps = season_gaps_from_facts(facts, years=years, unpaired="keep")
+        return _ranking_report(rank_ordinal(gaps, ["country", "year"], "gap", "city"), current, previous, k, "zero")
+    gaps = season_gaps_from_facts(facts, years=years)
+    return _ranking_report(rank_dense(gaps, ["country", "year"], "gap"), current, previous, k, "drop")
 
 
 def seasonal_gap_ranking_positional(spark: SparkSession, input_dir: str, current: int = CURRENT_YEAR,

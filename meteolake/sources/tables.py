@@ -58,8 +58,25 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Spreads a scan that yields far fewer splits than the session has cores.
+
+    A feed delivered as one large row group is read by a single task, and
+    every narrow step after it (parsing, validation) would run there too.
+    Below half the default parallelism the rows are hashed on ``keys`` into
+    that many partitions (hashing needs no sort, unlike a round-robin
+    deal); filters still reach the scan beneath the exchange.  A scan of a
+    large feed has many more splits than cores and is left as is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df
+
+
 def read_observations(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "observations")
+    """The raw feed, spread over the cores when it arrives as too few splits."""
+    return spread_narrow_scan(read_table(spark, input_dir, "observations"), "city", "datetime")
 
 
 def read_city_zones(spark: SparkSession, input_dir: str) -> DataFrame:
