@@ -99,11 +99,12 @@ def current_readings(observations: DataFrame, measures: Iterable[str] = MEASURES
     aggs = [F.max_by(name, "received_at").alias(name) for name in values]
     if keep_received_at:
         aggs.append(F.max("received_at").alias("received_at"))
-    latest = (obs
-              .select(normalize_city("city").alias("city"), ts.alias("ts_utc"), "received_at",
-                      *[c.alias(n) for n, c in values.items()])
-              .groupBy("city", "ts_utc")
-              .agg(*aggs))
+    keyed = obs.select(normalize_city("city").alias("city"), ts.alias("ts_utc"), "received_at",
+                       *[c.alias(n) for n, c in values.items()])
+    if aggs:
+        latest = keyed.groupBy("city", "ts_utc").agg(*aggs)
+    else:
+        latest = keyed.select("city", "ts_utc").distinct()
 
     if on_error == "fail" and measures:
         bad = F.lit(False)
