@@ -62,3 +62,10 @@ def localize(readings: DataFrame, dim: DataFrame, on_unknown: str = "fail") -> D
     df = enrich_with_city(readings, dim, on_unknown)
     df = df.withColumn("ts_local", to_local_time("ts_utc", "timezone"))
     return calendar_fields(df)
+
+
+def largest_country(dim: DataFrame) -> int:
+    """Cities of the country with the most cities: a bound on any per-country
+    group of city-level rows (one small job over the dimension)."""
+    row = dim.groupBy("country").count().agg(F.max("count").alias("m")).first()
+    return (row.m or 0) if row else 0

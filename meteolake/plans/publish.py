@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from meteolake.operators.readings import MEASURES
 from meteolake.plans.common import localized_facts
 from meteolake.plans.reports import (
-    clear_sky_from_facts, country_monthly_stats as country_monthly_stats_report,
+    clear_sky_from_facts, country_bound, country_monthly_stats as country_monthly_stats_report,
     gap_ranking_from_facts, monthly_stats_from_facts,
 )
 from meteolake.session import fresh_dir
@@ -64,16 +64,18 @@ def merge_observation_deliveries(spark: SparkSession, input_dir: str,
 
 # ---------------------------------------------------------------- reports
 
-def report_results(facts: DataFrame) -> dict[str, DataFrame]:
+def report_results(facts: DataFrame, group_bound: int | None = None) -> dict[str, DataFrame]:
     """The published reports, all computed from one localized fact table, in
-    report order (by year; by country and month; by country and position)."""
+    report order (by year; by country and month; by country and position).
+    ``group_bound`` bounds the cities of one country."""
     stats = monthly_stats_from_facts(facts)
     out = {"clear_sky_cities": clear_sky_from_facts(facts).orderBy("year", "city")}
     for m in MEASURES:
         out[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m).orderBy("country", "year", "month")
-    out["seasonal_gap_ranking"] = gap_ranking_from_facts(facts).orderBy("country", "currentPosition", "city")
-    out["seasonal_gap_ranking_positional"] = gap_ranking_from_facts(facts, positional=True).orderBy(
-        "country", "currentPosition")
+    out["seasonal_gap_ranking"] = gap_ranking_from_facts(facts, group_bound=group_bound).orderBy(
+        "country", "currentPosition", "city")
+    out["seasonal_gap_ranking_positional"] = gap_ranking_from_facts(
+        facts, positional=True, group_bound=group_bound).orderBy("country", "currentPosition")
     return out
 
 
@@ -88,7 +90,7 @@ def publish_reports(spark: SparkSession, input_dir: str, output_dir: str | None
     facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = []
-        for name, df in report_results(facts).items():
+        for name, df in report_results(facts, country_bound(spark, input_dir)).items():
             path = f"{output_dir}/{name}"
             write_result(df, path)
             written.append((name, read_result(spark, path, df.schema).count()))
@@ -135,7 +137,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def export_report_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """All report results as wide-column store cells."""
     facts = localized_facts(spark, input_dir, MEASURES, condition="flag")
-    results = report_results(facts)
+    results = report_results(facts, country_bound(spark, input_dir))
     return _union([export_cells(results[name], table, family, keys, exclude=["measure"])
                    for name, table, family, keys in CELL_LAYOUT])
 
@@ -143,7 +145,7 @@ def export_report_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_report_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """All report results as keyed JSON documents, one collection per report."""
     facts = localized_facts(spark, input_dir, MEASURES, condition="flag")
-    results = report_results(facts)
+    results = report_results(facts, country_bound(spark, input_dir))
     frames = {"clear_sky_cities": results["clear_sky_cities"],
               "country_monthly_stats": monthly_stats_from_facts(facts),
               "seasonal_gap_ranking": results["seasonal_gap_ranking"],

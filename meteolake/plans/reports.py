@@ -20,11 +20,13 @@ from meteolake.operators.clearsky import (
     MIN_CLEAR_DAYS, MIN_CLEAR_HOURS, all_months_qualify, daily_condition_hours, qualifying_months,
 )
 from meteolake.operators.ranking import (
-    collect_ranked_lists, rank_dense, rank_ordinal,
+    collect_ranked_lists, rank_within,
 )
 from meteolake.operators.readings import MEASURES
 from meteolake.operators.seasons import SEASONS, season_gaps_from_facts, season_means
+from meteolake.operators.dimension import city_dimension, largest_country
 from meteolake.plans.common import localized_facts
+from meteolake.sources.tables import read_city_zones
 
 # The clear-sky report's months: February to April.
 CLEAR_SKY_MONTHS = (2, 3, 4)
@@ -140,14 +142,15 @@ def city_season_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 def season_gap_dense_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dense rank of each city's seasonal gap within its country and year."""
     gaps = season_gaps_from_facts(_temperature_facts(spark, input_dir))
-    return rank_dense(gaps, ["country", "year"], "gap").select(
+    return rank_within(gaps, ["country", "year"], "gap", group_bound=country_bound(spark, input_dir)).select(
         "year", "country", "city", "gap", "position")
 
 
 def season_gap_ordinal_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ordinal position of each city's gap (one-season cities keep their one mean)."""
     gaps = season_gaps_from_facts(_temperature_facts(spark, input_dir), unpaired="keep")
-    return rank_ordinal(gaps, ["country", "year"], "gap", "city").select(
+    return rank_within(gaps, ["country", "year"], "gap", dense=False, tiebreak="city",
+                       group_bound=country_bound(spark, input_dir)).select(
         "year", "country", "city", "gap", "position")
 
 
@@ -202,18 +205,30 @@ def seasonal_gap_ranking(spark: SparkSession, input_dir: str, current: int = CUR
     """Top-``k`` dense positions per country by ``current``-year gap, with the
     ``previous``-year position; cities without a previous gap are dropped."""
     facts = _temperature_facts(spark, input_dir, years=(previous, current))
-    return gap_ranking_from_facts(facts, current, previous, k, positional=False)
+    return gap_ranking_from_facts(facts, current, previous, k, positional=False,
+                                  group_bound=country_bound(spark, input_dir))
 
 
 def gap_ranking_from_facts(facts: DataFrame, current: int = CURRENT_YEAR, previous: int = PREVIOUS_YEAR,
-                           k: int = TOP_K, positional: bool = False) -> DataFrame:
-    """The seasonal gap ranking over a localized fact table (dense or positional)."""
+                           k: int = TOP_K, positional: bool = False, group_bound: int | None = None) -> DataFrame:
+    """The seasonal gap ranking over a localized fact table (dense or positional).
+
+    ``group_bound`` bounds the cities of one country (see ``rank_within``).
+    """
     years = (previous, current)
     if positional:
         gaps = season_gaps_from_facts(facts, years=years, unpaired="keep")
-        return _ranking_report(rank_ordinal(gaps, ["country", "year"], "gap", "city"), current, previous, k, "zero")
+        ranked = rank_within(gaps, ["country", "year"], "gap", dense=False, tiebreak="city",
+                             group_bound=group_bound)
+        return _ranking_report(ranked, current, previous, k, "zero")
     gaps = season_gaps_from_facts(facts, years=years)
-    return _ranking_report(rank_dense(gaps, ["country", "year"], "gap"), current, previous, k, "drop")
+    ranked = rank_within(gaps, ["country", "year"], "gap", group_bound=group_bound)
+    return _ranking_report(ranked, current, previous, k, "drop")
+
+
+def country_bound(spark: SparkSession, input_dir: str) -> int:
+    """Cities of the largest country in the city dimension."""
+    return largest_country(city_dimension(read_city_zones(spark, input_dir)))
 
 
 def seasonal_gap_ranking_positional(spark: SparkSession, input_dir: str, current: int = CURRENT_YEAR,
@@ -221,4 +236,5 @@ def seasonal_gap_ranking_positional(spark: SparkSession, input_dir: str, current
     """At most ``k`` cities per country by ordinal position; one-season cities
     keep their one mean as gap; a missing previous position is 0."""
     facts = _temperature_facts(spark, input_dir, years=(previous, current))
-    return gap_ranking_from_facts(facts, current, previous, k, positional=True)
+    return gap_ranking_from_facts(facts, current, previous, k, positional=True,
+                                  group_bound=country_bound(spark, input_dir))

@@ -131,7 +131,7 @@ def test_clear_sky_thresholds(spark):
     rows += _clear_month("Beta", 2016, 2, 14) + _clear_month("Beta", 2016, 3, 15) + _clear_month("Beta", 2016, 4, 15)
     rows += _clear_month("Gamma", 2016, 2, 15, clear_hours=17)
     folder = write_tables(spark, rows)
-    got = [(r.year, r.city) for r in reports.clear_sky_cities(spark, folder).collect()]
+    got = sorted((r.year, r.city) for r in reports.clear_sky_cities(spark, folder).collect())
     assert got == [(2016, "Alpha")]
     assert reports.clear_sky_cities_mar_may(spark, folder).count() == 0
     monthly = {(r.city, r.month): r.days for r in reports.monthly_clear_days(spark, folder).collect()}
@@ -182,11 +182,11 @@ def test_gap_rankings_differ_as_designed(spark):
     zones = [("Alpha", "US", "America/New_York"), ("Beta", "US", "America/Los_Angeles"),
              ("Gamma", "US", "Asia/Jerusalem")]
     folder = write_tables(spark, rows, zones=zones)
-    dense = [(r.city, r.currentPosition, r.lastPosition) for r in reports.seasonal_gap_ranking(spark, folder).collect()]
+    dense = sorted((r.city, r.currentPosition, r.lastPosition) for r in reports.seasonal_gap_ranking(spark, folder).collect())
     assert dense == [("Alpha", 2, 1), ("Beta", 3, 2)]
-    ordinal = [(r.city, r.currentPosition, r.lastPosition)
-               for r in reports.seasonal_gap_ranking_positional(spark, folder).collect()]
-    assert ordinal == [("Gamma", 1, 0), ("Alpha", 2, 1), ("Beta", 3, 2)]
+    ordinal = sorted((r.city, r.currentPosition, r.lastPosition)
+                     for r in reports.seasonal_gap_ranking_positional(spark, folder).collect())
+    assert ordinal == [("Alpha", 2, 1), ("Beta", 3, 2), ("Gamma", 1, 0)]
 
 
 def test_quality_report_counts(spark):
@@ -208,3 +208,17 @@ def test_daily_summary_local_date(spark):
     folder = write_tables(spark, rows)
     got = sorted((r.local_date, r.readings) for r in summaries.city_daily_summary(spark, folder).collect())
     assert got == [(date(2016, 12, 31), 1), (date(2017, 1, 1), 1)]
+
+
+@pytest.mark.parametrize("dense", [True, False])
+def test_range_split_ranking_equals_window(spark, dense):
+    import random
+    from meteolake.operators.ranking import rank_within
+    rng = random.Random(9)
+    rows = [(rng.choice(["US", "IL"]), 2017, f"city{i:04d}", float(rng.choice(range(40)))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "country string, year int, city string, gap double")
+    plain = {r.city: r.position for r in rank_within(df, ["country", "year"], "gap", dense, "city").collect()}
+    split = {r.city: r.position for r in
+             rank_within(df, ["country", "year"], "gap", dense, "city", split_above=0, buckets=8).collect()}
+    assert split == plain
+    assert len(set(plain.values())) > 30
