@@ -7,18 +7,20 @@ under the session's checkpoint folder and returns what it wrote, read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.operators.readings import MEASURES
 from meteolake.plans.common import localized_facts
+from meteolake.operators.clearsky import all_months_qualify, qualifying_months
+from meteolake.operators.daily import daily_summary, monthly_statistics_from_days, season_gaps_from_days
+from meteolake.operators.ranking import rank_within
 from meteolake.plans.reports import (
-    clear_sky_from_facts, country_bound, country_monthly_stats as country_monthly_stats_report,
-    gap_ranking_from_facts, monthly_stats_from_facts,
+    CLEAR_SKY_MONTHS, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, country_bound,
+    country_monthly_stats as country_monthly_stats_report, ranking_report,
 )
-from meteolake.session import fresh_dir
+from meteolake.session import checkpoint, fresh_dir
 from meteolake.sinks.exports import export_cells, export_documents
 from meteolake.sinks.files import read_result, write_result
 from meteolake.sinks.tables import latest_by, merge_partitions
@@ -64,21 +66,33 @@ def merge_observation_deliveries(spark: SparkSession, input_dir: str,
 
 # ---------------------------------------------------------------- reports
 
-def report_results(facts: DataFrame, group_bound: int | None = None) -> dict[str, DataFrame]:
-    """The published reports, all computed from one localized fact table, in
+def report_results(days: DataFrame, group_bound: int | None = None) -> dict[str, DataFrame]:
+    """The published reports, all derived from one per-city-day summary, in
     report order (by year; by country and month; by country and position).
     ``group_bound`` bounds the cities of one country."""
-    stats = monthly_stats_from_facts(facts)
-    out = {"clear_sky_cities": clear_sky_from_facts(facts).orderBy("year", "city")}
+    monthly = qualifying_months(days.select("year", "month", "day", "city", "hours"))
+    stats = monthly_statistics_from_days(days, ["country", "year", "month"], MEASURES)
+    out = {"clear_sky_cities": all_months_qualify(monthly, CLEAR_SKY_MONTHS).orderBy("year", "city")}
     for m in MEASURES:
         out[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m).orderBy("country", "year", "month")
-    out["seasonal_gap_ranking"] = gap_ranking_from_facts(facts, group_bound=group_bound).orderBy(
+    years = (PREVIOUS_YEAR, CURRENT_YEAR)
+    dense = rank_within(season_gaps_from_days(days, years), ["country", "year"], "gap", group_bound=group_bound)
+    out["seasonal_gap_ranking"] = ranking_report(dense, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "drop").orderBy(
         "country", "currentPosition", "city")
-    out["seasonal_gap_ranking_positional"] = gap_ranking_from_facts(
-        facts, positional=True, group_bound=group_bound).orderBy("country", "currentPosition")
+    ordinal = rank_within(season_gaps_from_days(days, years, unpaired="keep"), ["country", "year"], "gap",
+                          dense=False, tiebreak="city", group_bound=group_bound)
+    out["seasonal_gap_ranking_positional"] = ranking_report(
+        ordinal, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "zero").orderBy("country", "currentPosition")
     return out
 
 
+def shared_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One reading of the inputs for all reports: the per-city-day summary,
+    checkpointed in the shared folder (about a 24th of the readings)."""
+    facts = localized_facts(spark, input_dir, MEASURES, condition="flag")
+    return checkpoint(daily_summary(facts, MEASURES))
+
+
 def publish_reports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole batch job: reads the feed and the dimension once, computes every
     report and writes each as one JSON Lines file to ``<output_dir>/<report>``.
@@ -86,16 +100,12 @@ def publish_reports(spark: SparkSession, input_dir: str, output_dir: str | None
     Fails if a report folder already exists.  Returns ``report, rows``.
     """
     output_dir = output_dir or fresh_dir(spark, "reports")
-    facts = localized_facts(spark, input_dir, MEASURES, condition="flag")
-    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = []
-        for name, df in report_results(facts, country_bound(spark, input_dir)).items():
-            path = f"{output_dir}/{name}"
-            write_result(df, path)
-            written.append((name, read_result(spark, path, df.schema).count()))
-    finally:
-        facts.unpersist()
+    days = shared_days(spark, input_dir)
+    written = []
+    for name, df in report_results(days, country_bound(spark, input_dir)).items():
+        path = f"{output_dir}/{name}"
+        write_result(df, path)
+        written.append((name, read_result(spark, path, df.schema).count()))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(written, schema)
 
@@ -136,18 +146,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def export_report_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """All report results as wide-column store cells."""
-    facts = localized_facts(spark, input_dir, MEASURES, condition="flag")
-    results = report_results(facts, country_bound(spark, input_dir))
+    results = report_results(shared_days(spark, input_dir), country_bound(spark, input_dir))
     return _union([export_cells(results[name], table, family, keys, exclude=["measure"])
                    for name, table, family, keys in CELL_LAYOUT])
 
 
 def export_report_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """All report results as keyed JSON documents, one collection per report."""
-    facts = localized_facts(spark, input_dir, MEASURES, condition="flag")
-    results = report_results(facts, country_bound(spark, input_dir))
+    days = shared_days(spark, input_dir)
+    results = report_results(days, country_bound(spark, input_dir))
     frames = {"clear_sky_cities": results["clear_sky_cities"],
-              "country_monthly_stats": monthly_stats_from_facts(facts),
+              "country_monthly_stats": monthly_statistics_from_days(days, ["country", "year", "month"], MEASURES),
               "seasonal_gap_ranking": results["seasonal_gap_ranking"],
               "seasonal_gap_ranking_positional": results["seasonal_gap_ranking_positional"]}
     return _union([export_documents(df, name, DOCUMENT_KEYS[name]) for name, df in frames.items()])

@@ -177,7 +177,7 @@ def gap_rank_changes(spark: SparkSession, input_dir: str) -> DataFrame:
                     (F.col("lastPosition") - F.col("position")).cast("int").alias("change")))
 
 
-def _ranking_report(ranked: DataFrame, current: int, previous: int, k: int, absent: str) -> DataFrame:
+def ranking_report(ranked: DataFrame, current: int, previous: int, k: int, absent: str) -> DataFrame:
     """Pairs each city's current and previous position in one aggregation.
 
     A self-join of the ranked table would plan the whole fact pipeline twice
@@ -220,10 +220,10 @@ def gap_ranking_from_facts(facts: DataFrame, current: int = CURRENT_YEAR, previo
         gaps = season_gaps_from_facts(facts, years=years, unpaired="keep")
         ranked = rank_within(gaps, ["country", "year"], "gap", dense=False, tiebreak="city",
                              group_bound=group_bound)
-        return _ranking_report(ranked, current, previous, k, "zero")
+        return ranking_report(ranked, current, previous, k, "zero")
     gaps = season_gaps_from_facts(facts, years=years)
     ranked = rank_within(gaps, ["country", "year"], "gap", group_bound=group_bound)
-    return _ranking_report(ranked, current, previous, k, "drop")
+    return ranking_report(ranked, current, previous, k, "drop")
 
 
 def country_bound(spark: SparkSession, input_dir: str) -> int:

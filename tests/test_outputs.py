@@ -71,3 +71,21 @@ def test_landing_quarantine_and_rerun(spark):
     reasons = {r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
     assert reasons == {"malformed datetime", "malformed humidity"}
     assert any(d.startswith("ts_date=") for d in os.listdir(os.path.join(out, "observations")))
+
+
+def test_published_reports_equal_the_queries(spark):
+    from tests.compare import assert_same_rows
+    folder = data_dir("odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="meteolake-pub-"), "reports")
+    publish.publish_reports(spark, folder, out).collect()
+    stats = reports.country_monthly_stats(spark, folder)
+    expected = {
+        "clear_sky_cities": reports.clear_sky_cities(spark, folder),
+        "seasonal_gap_ranking": reports.seasonal_gap_ranking(spark, folder),
+        "seasonal_gap_ranking_positional": reports.seasonal_gap_ranking_positional(spark, folder),
+    }
+    for m in ("temperature", "pressure", "humidity"):
+        expected[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m)
+    for name, df in expected.items():
+        back = spark.read.schema(df.schema).json(os.path.join(out, name))
+        assert_same_rows(back, df.toPandas())
