@@ -66,23 +66,31 @@ def merge_observation_deliveries(spark: SparkSession, input_dir: str,
 
 # ---------------------------------------------------------------- reports
 
+# Row order of each published file.
+REPORT_ORDER = {
+    "clear_sky_cities": ["year", "city"],
+    "country_monthly_stats_temperature": ["country", "year", "month"],
+    "country_monthly_stats_pressure": ["country", "year", "month"],
+    "country_monthly_stats_humidity": ["country", "year", "month"],
+    "seasonal_gap_ranking": ["country", "currentPosition", "city"],
+    "seasonal_gap_ranking_positional": ["country", "currentPosition"],
+}
+
+
 def report_results(days: DataFrame, group_bound: int | None = None) -> dict[str, DataFrame]:
-    """The published reports, all derived from one per-city-day summary, in
-    report order (by year; by country and month; by country and position).
+    """The published reports, all derived from one per-city-day summary.
     ``group_bound`` bounds the cities of one country."""
     monthly = qualifying_months(days.select("year", "month", "day", "city", "hours"))
     stats = monthly_statistics_from_days(days, ["country", "year", "month"], MEASURES)
-    out = {"clear_sky_cities": all_months_qualify(monthly, CLEAR_SKY_MONTHS).orderBy("year", "city")}
+    out = {"clear_sky_cities": all_months_qualify(monthly, CLEAR_SKY_MONTHS)}
     for m in MEASURES:
-        out[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m).orderBy("country", "year", "month")
+        out[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m)
     years = (PREVIOUS_YEAR, CURRENT_YEAR)
     dense = rank_within(season_gaps_from_days(days, years), ["country", "year"], "gap", group_bound=group_bound)
-    out["seasonal_gap_ranking"] = ranking_report(dense, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "drop").orderBy(
-        "country", "currentPosition", "city")
+    out["seasonal_gap_ranking"] = ranking_report(dense, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "drop")
     ordinal = rank_within(season_gaps_from_days(days, years, unpaired="keep"), ["country", "year"], "gap",
                           dense=False, tiebreak="city", group_bound=group_bound)
-    out["seasonal_gap_ranking_positional"] = ranking_report(
-        ordinal, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "zero").orderBy("country", "currentPosition")
+    out["seasonal_gap_ranking_positional"] = ranking_report(ordinal, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "zero")
     return out
 
 
@@ -104,7 +112,7 @@ def publish_reports(spark: SparkSession, input_dir: str, output_dir: str | None
     written = []
     for name, df in report_results(days, country_bound(spark, input_dir)).items():
         path = f"{output_dir}/{name}"
-        write_result(df, path)
+        write_result(df, path, sort_by=REPORT_ORDER[name])
         written.append((name, read_result(spark, path, df.schema).count()))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(written, schema)

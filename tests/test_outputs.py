@@ -89,3 +89,13 @@ def test_published_reports_equal_the_queries(spark):
     for name, df in expected.items():
         back = spark.read.schema(df.schema).json(os.path.join(out, name))
         assert_same_rows(back, df.toPandas())
+
+
+def test_published_files_are_in_report_order(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="meteolake-pub-"), "reports")
+    publish.publish_reports(spark, data_dir("sf0.01"), out).collect()
+    folder = os.path.join(out, "country_monthly_stats_pressure")
+    data = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+    with open(os.path.join(folder, data)) as fh:
+        keys = [(r["country"], r["year"], r["month"]) for r in map(json.loads, fh)]
+    assert keys == sorted(keys) and len(keys) > 1
