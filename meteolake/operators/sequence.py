@@ -3,8 +3,8 @@
 A window partitioned by city alone sends all of a city's readings to one
 task; one city may hold a third of the feed.  These operators window per
 (key, time bucket) instead and stitch bucket boundaries through a summary
-table with one row per (key, bucket), which grows with the time span, not
-with the number of readings.
+table with one row per (key, bucket).  Bucket widths are sized per key from
+its row count, so a busy key is cut finely and a quiet key stays whole.
 """
 
 from __future__ import annotations
@@ -14,21 +14,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteolake.functions.calendar import epoch_seconds
 
-def _bucketed(df: DataFrame, order: str, bucket: Column | None) -> DataFrame:
-    return df.withColumn("_bucket", bucket if bucket is not None else F.to_date(order))
+
+# Rows per time bucket that one window task handles comfortably.
+BUCKET_ROWS = 200_000
+
+
+def with_adaptive_buckets(df: DataFrame, keys: Sequence[str], order: str,
+                          rows_per_bucket: int | None = None) -> DataFrame:
+    """Adds ``_bucket_start`` and ``_bucket_width`` (seconds) per key: each
+    key's time span is cut into equal slices holding about
+    ``rows_per_bucket`` rows on average, so a key with a third of all rows
+    gets many slices and a quiet key gets one.  The widths come from one
+    aggregate with a row per key, joined back with a checked broadcast.
+    """
+    from meteolake.operators.joins import broadcast_if_small
+    rows_per_bucket = rows_per_bucket or BUCKET_ROWS
+    secs = epoch_seconds(order)
+    spans = (df.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_bucket_start"), F.max(secs).alias("_last"))
+             .select(*keys, "_bucket_start",
+                     F.greatest(F.lit(1.0), (F.col("_last") - F.col("_bucket_start") + 1)
+                                * F.lit(float(rows_per_bucket)) / F.col("_n")).alias("_bucket_width")))
+    return df.join(broadcast_if_small(spans), list(keys))
+
+
+def _bucketed(df: DataFrame, order: str, bucket: Column | None, keys: Sequence[str] = (),
+              rows_per_bucket: int | None = None) -> DataFrame:
+    if bucket is not None:
+        return df.withColumn("_bucket", bucket)
+    df = with_adaptive_buckets(df, keys, order, rows_per_bucket)
+    slice_ = F.floor((epoch_seconds(order) - F.col("_bucket_start")) / F.col("_bucket_width"))
+    return df.withColumn("_bucket", slice_.cast("long")).drop("_bucket_start", "_bucket_width")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str] = (),
-                 bucket: Column | None = None, prefix: str = "prev_") -> DataFrame:
+                 bucket: Column | None = None, prefix: str = "prev_",
+                 rows_per_bucket: int | None = None) -> DataFrame:
     """Adds ``prev_<order>`` and ``prev_<col>``: the preceding row of the same key.
 
-    ``order`` must be unique within a key.  ``bucket`` (default: the date of
-    ``order``) must not decrease along ``order``.
+    ``order`` must be unique within a key.  ``bucket`` must not decrease
+    along ``order``; by default it is sized per key by
+    :func:`with_adaptive_buckets`.
     """
     keys = list(keys)
     fields = [order, *cols]
-    df = _bucketed(df, order, bucket)
+    df = _bucketed(df, order, bucket, keys, rows_per_bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(order)
     df = df.withColumn("_prev", F.lag(F.struct(*fields)).over(w))
     last = (df.groupBy(*keys, "_bucket")
@@ -42,12 +74,13 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], order: str, col: str,
-                  bucket: Column | None = None, name: str | None = None) -> DataFrame:
+                  bucket: Column | None = None, name: str | None = None,
+                  rows_per_bucket: int | None = None) -> DataFrame:
     """Adds ``name`` (default ``<col>_filled``): the last non-null ``col`` at or
     before each row of the same key, in ``order``."""
     keys = list(keys)
     name = name or f"{col}_filled"
-    df = _bucketed(df, order, bucket)
+    df = _bucketed(df, order, bucket, keys, rows_per_bucket)
     w = (Window.partitionBy(*keys, "_bucket").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     df = df.withColumn("_within", F.last(col, ignorenulls=True).over(w))

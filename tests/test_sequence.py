@@ -58,3 +58,14 @@ def test_sessions_match_brute_force(spark):
             n += 1
         expected.append((city, s, e, n))
     assert got == sorted(expected)
+
+
+def test_fine_buckets_give_the_same_answer(spark):
+    rows = _random_rows(700, seed=21)
+    df = spark.createDataFrame(rows, "city string, ts timestamp_ntz, v double")
+    coarse = {(r.city, r.ts): (r.prev_ts, r.v_filled) for r in
+              carry_forward(previous_row(df, ["city"], "ts", ["v"]), ["city"], "ts", "v").collect()}
+    fine_df = carry_forward(previous_row(df, ["city"], "ts", ["v"], rows_per_bucket=7),
+                            ["city"], "ts", "v", rows_per_bucket=5)
+    fine = {(r.city, r.ts): (r.prev_ts, r.v_filled) for r in fine_df.collect()}
+    assert fine == coarse
