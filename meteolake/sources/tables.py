@@ -68,8 +68,13 @@ def spread_narrow_scan(df: DataFrame, *keys: str) -> DataFrame:
     deal); filters still reach the scan beneath the exchange.  A scan of a
     large feed has many more splits than cores and is left as is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits * 2 <= target:
         return df.repartition(target, *keys) if keys else df.repartition(target)
     return df
 
