@@ -84,11 +84,10 @@ def _range_buckets(df: DataFrame, partition: Sequence[str], by: str, buckets: in
     no task sees a whole group); a value's bucket is the number of bounds
     above it, so equal values always share a bucket.
     """
-    from meteolake.operators.joins import broadcast_if_small
     qs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*partition).agg(F.percentile_approx(by, qs, 10_000).alias("_bounds"))
     value = F.col(by)
-    return (df.join(broadcast_if_small(bounds), list(partition))
+    return (df.join(bounds, list(partition))
             .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b > value)))
             .drop("_bounds"))
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteolake.functions.calendar import epoch_seconds
 
@@ -21,23 +22,30 @@ from meteolake.functions.calendar import epoch_seconds
 BUCKET_ROWS = 200_000
 
 
+def _position(df: DataFrame, order: str) -> Column:
+    """The ordering column as a number: seconds for UTC timestamps."""
+    if isinstance(df.schema[order].dataType, T.TimestampNTZType):
+        return epoch_seconds(order)
+    return F.col(order).cast("double")
+
+
 def with_adaptive_buckets(df: DataFrame, keys: Sequence[str], order: str,
                           rows_per_bucket: int | None = None) -> DataFrame:
     """Adds ``_bucket_start`` and ``_bucket_width`` (seconds) per key: each
     key's time span is cut into equal slices holding about
     ``rows_per_bucket`` rows on average, so a key with a third of all rows
     gets many slices and a quiet key gets one.  The widths come from one
-    aggregate with a row per key, joined back with a checked broadcast.
+    aggregate with a row per key; adaptive execution broadcasts it when its
+    measured size is small (a count here would recompute the input).
     """
-    from meteolake.operators.joins import broadcast_if_small
     rows_per_bucket = rows_per_bucket or BUCKET_ROWS
-    secs = epoch_seconds(order)
+    secs = _position(df, order)
     spans = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_bucket_start"), F.max(secs).alias("_last"))
              .select(*keys, "_bucket_start",
                      F.greatest(F.lit(1.0), (F.col("_last") - F.col("_bucket_start") + 1)
                                 * F.lit(float(rows_per_bucket)) / F.col("_n")).alias("_bucket_width")))
-    return df.join(broadcast_if_small(spans), list(keys))
+    return df.join(spans, list(keys))
 
 
 def _bucketed(df: DataFrame, order: str, bucket: Column | None, keys: Sequence[str] = (),
@@ -45,7 +53,7 @@ def _bucketed(df: DataFrame, order: str, bucket: Column | None, keys: Sequence[s
     if bucket is not None:
         return df.withColumn("_bucket", bucket)
     df = with_adaptive_buckets(df, keys, order, rows_per_bucket)
-    slice_ = F.floor((epoch_seconds(order) - F.col("_bucket_start")) / F.col("_bucket_width"))
+    slice_ = F.floor((_position(df, order) - F.col("_bucket_start")) / F.col("_bucket_width"))
     return df.withColumn("_bucket", slice_.cast("long")).drop("_bucket_start", "_bucket_width")
 
 
@@ -104,3 +112,51 @@ def islands(df: DataFrame, keys: Sequence[str], day: str, name: str = "island")
     """
     w = Window.partitionBy(*keys).orderBy(day)
     return df.withColumn(name, F.date_sub(F.col(day), F.row_number().over(w).cast("int")))
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
+                   rows_per_bucket: int | None = None) -> DataFrame:
+    """Adds ``cum_<col>``: the sum of ``col`` over the key's rows at or before
+    each row in ``order`` (unique within a key).
+
+    Sums run inside each time slice and are offset by the totals of the
+    earlier slices, taken from a table with one row per (key, slice).
+    """
+    keys = list(keys)
+    df = _bucketed(df, order, None, keys, rows_per_bucket)
+    w = (Window.partitionBy(*keys, "_bucket").orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    df = df.withColumns({f"_in_{c}": F.sum(c).over(w) for c in cols})
+    totals = df.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    wk = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bucket", *[F.sum(f"_t_{c}").over(wk).alias(f"_o_{c}") for c in cols])
+    out = df.join(offsets, [*keys, "_bucket"], "left")
+    return (out.withColumns({f"cum_{c}": F.col(f"_in_{c}") + F.coalesce(F.col(f"_o_{c}"), F.lit(0))
+                             for c in cols})
+            .drop("_bucket", *[f"_in_{c}" for c in cols], *[f"_o_{c}" for c in cols]))
+
+
+def trailing_totals(df: DataFrame, keys: Sequence[str], seconds: str, cols: Sequence[str],
+                    span_seconds: int) -> DataFrame:
+    """Adds ``win_<col>``: the sum of ``col`` over the key's rows with
+    ``seconds`` in (t - span, t], for each row at t (``seconds`` unique per key).
+
+    Exact for any number of rows per key and span: running totals at t
+    minus running totals at the last row at or before t - span, found by
+    carrying totals forward over the rows merged with one probe per row.
+    """
+    keys = list(keys)
+    tot = running_totals(df, keys, seconds, cols)
+    cum = F.struct(*[F.col(f"cum_{c}").alias(c) for c in cols])
+    actual = tot.select(*keys, (F.col(seconds) * 2).alias("_k"), cum.alias("_cum"),
+                        F.lit(None).cast("long").alias("_probe_for"))
+    probes = tot.select(*keys, ((F.col(seconds) - span_seconds) * 2 + 1).alias("_k"),
+                        F.lit(None).cast(actual.schema["_cum"].dataType).alias("_cum"),
+                        F.col(seconds).cast("long").alias("_probe_for"))
+    before = (carry_forward(actual.unionByName(probes), keys, "_k", "_cum", name="_before")
+              .where(F.col("_probe_for").isNotNull())
+              .select(*keys, F.col("_probe_for").alias(seconds), "_before"))
+    joined = tot.join(before, [*keys, seconds], "left")
+    return (joined.withColumns({f"win_{c}": F.col(f"cum_{c}") - F.coalesce(F.col("_before")[c], F.lit(0))
+                                for c in cols})
+            .drop("_before", *[f"cum_{c}" for c in cols]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.calendar import epoch_seconds
 from meteolake.operators.clearsky import MIN_CLEAR_HOURS
 from meteolake.operators.readings import current_readings
-from meteolake.operators.sequence import carry_forward, islands, previous_row
+from meteolake.operators.sequence import carry_forward, islands, previous_row, trailing_totals
 from meteolake.plans.common import localized_facts
 from meteolake.sources.tables import read_observations
 
@@ -93,20 +93,18 @@ def interpolated_temperature(spark: SparkSession, input_dir: str,
 def rolling_24h_temperature(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each reading with a temperature, the city's mean over (t - 24 h, t].
 
-    Each reading is windowed in its own UTC day and, as context, in the next
-    day, so a window partition holds one city-day plus its predecessor and a
-    city that reports many times an hour is still split by day.
+    Computed as running totals at t minus those at the last reading at or
+    before t - 24 h, so no task needs a whole city-day, however often a city
+    reports.  The relative rounding error of the difference is about the
+    machine epsilon times (a city's readings / readings in 24 hours).
     """
     cur = _current(spark, input_dir, ("temperature",)).where(F.col("temperature").isNotNull())
-    cur = cur.withColumns({"_s": epoch_seconds("ts_utc"), "_day": F.to_date("ts_utc")})
-    own = cur.withColumn("_own", F.lit(True))
-    context = cur.withColumn("_day", F.date_add("_day", 1)).withColumn("_own", F.lit(False))
-    both = own.unionByName(context)
-    w = Window.partitionBy("city", "_day").orderBy("_s").rangeBetween(-(24 * 3600 - 1), 0)
-    return (both.withColumns({"window_mean": F.avg("temperature").over(w),
-                              "window_readings": F.count("temperature").over(w)})
-            .where("_own")
-            .select("city", "ts_utc", "temperature", "window_mean", "window_readings"))
+    x = cur.withColumns({"_s": epoch_seconds("ts_utc"),
+                         "_v": F.col("temperature"), "_one": F.lit(1).cast("long")})
+    win = trailing_totals(x, ["city"], "_s", ["_v", "_one"], 24 * 3600)
+    return win.select("city", "ts_utc", "temperature",
+                      (F.col("win__v") / F.col("win__one")).cast("double").alias("window_mean"),
+                      F.col("win__one").alias("window_readings"))
 
 
 def clear_day_streaks(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -69,3 +69,15 @@ def test_fine_buckets_give_the_same_answer(spark):
                             ["city"], "ts", "v", rows_per_bucket=5)
     fine = {(r.city, r.ts): (r.prev_ts, r.v_filled) for r in fine_df.collect()}
     assert fine == coarse
+
+
+def test_trailing_totals_brute_force(spark):
+    from meteolake.operators.sequence import trailing_totals
+    rows = [(c, int(t.timestamp()), v if v is not None else 0.5) for c, t, v in _random_rows(500, seed=4)]
+    df = spark.createDataFrame(rows, "city string, s long, v double")
+    got = {(r.city, r.s): (r.win_v, r.win_n) for r in
+           trailing_totals(df.withColumn("n", F.lit(1).cast("long")), ["city"], "s", ["v", "n"], 86400).collect()}
+    for c, s, _ in rows:
+        inside = [v for c2, s2, v in rows if c2 == c and s - 86400 < s2 <= s]
+        wv, wn = got[(c, s)]
+        assert wn == len(inside) and abs(wv - sum(inside)) < 1e-9
