@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.calendar import epoch_seconds, utc_wall_clock
 from meteolake.functions.cleaning import clear_flag, normalize_city, parse_utc_datetime, rescale_temperature, zero_to_null
-from meteolake.operators.aggregate import measure_statistics
+from meteolake.operators.daily import daily_summary, monthly_statistics_from_days
 from meteolake.operators.dimension import city_dimension, localize
 from meteolake.operators.readings import MEASURES
 from meteolake.plans.publish import merge_deliveries
@@ -180,24 +180,34 @@ def stream_country_monthly_stats(spark: SparkSession, input_dir: str, state_dir:
                                  feed_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The country monthly statistics kept current from the feed stream; a
-    correction replaces its earlier delivery in every statistic it touched."""
+    correction replaces its earlier delivery in every statistic it touched.
+
+    State: the current readings, a per-city-day summary and the result.  A
+    batch recomputes only the city-days it touched (from their current
+    readings) and then the months of those days from the day summaries,
+    merging variances exactly, so its cost follows the batch, not the month.
+    """
     state_dir = state_dir or fresh_dir(spark, "stream-monthly")
-    table, result = f"{state_dir}/current", f"{state_dir}/result"
+    table, days_path, result = f"{state_dir}/current", f"{state_dir}/days", f"{state_dir}/result"
     dim = checkpoint(city_dimension(read_city_zones(spark, input_dir)))
     keys = ["measure", "country", "year", "month"]
+    day_keys = ["country", "city", "year", "month", "day"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         landed = checkpoint(_land_batch(batch, state_dir, batch_id))
         merge_deliveries(s, table, landed)
-        months = checkpoint(_localized_changes(landed, dim).select("country", "year", "month").distinct())
-        first = F.make_date("year", "month", F.lit(1))
-        span = months.select("country", F.explode(F.sequence(F.date_sub(first, 1),
-                                                             F.date_add(F.last_day(first), 1))).alias("ts_date"))
-        cities_dates = span.join(dim, "country").select("city", "ts_date").distinct()
-        facts = localize(_typed_current(_current_rows_for(s, table, cities_dates)), dim)
-        facts = facts.join(months, ["country", "year", "month"], "left_semi")
-        stats = measure_statistics(facts, ["country", "year", "month"], MEASURES)
+        touched = checkpoint(_localized_changes(landed, dim).select(
+            "city", F.to_date("ts_local").alias("local_date")).distinct())
+        utc_dates = touched.select("city", _around("local_date").alias("ts_date")).distinct()
+        rows = (localize(_typed_current(_current_rows_for(s, table, utc_dates)), dim)
+                .withColumn("local_date", F.to_date("ts_local"))
+                .join(touched, ["city", "local_date"], "left_semi"))
+        days = checkpoint(daily_summary(rows, MEASURES))
+        merge_partitions(s, days_path, _with_version(days, batch_id), ["year"], latest_by(day_keys, ["_version"]))
+        months = days.select("country", "year", "month").distinct()
+        summaries = s.read.parquet(days_path).join(months, ["country", "year", "month"], "left_semi")
+        stats = monthly_statistics_from_days(summaries, ["country", "year", "month"], MEASURES)
         merge_partitions(s, result, _with_version(stats, batch_id), ["year"],
                          replace_groups(["country", "year", "month"], keys))
 
