@@ -148,32 +148,50 @@ def stream_hourly_country_temperature(spark: SparkSession, input_dir: str, state
                                       late_limit_hours: int = HOURLY_LATE_LIMIT_HOURS) -> DataFrame:
     """One-hour UTC windows of temperature per country (mean, min, max, count),
     kept current from the feed stream; deliveries later than ``late_limit_hours``
-    are ignored."""
+    are ignored.
+
+    State: the counted current readings, a per-city-hour summary and the
+    result.  A batch recomputes the city-hours it touched, then the touched
+    country-hours from the city-hour summaries.
+    """
     state_dir = state_dir or fresh_dir(spark, "stream-hourly")
-    table, result = f"{state_dir}/current", f"{state_dir}/result"
+    table, hours_path, result = f"{state_dir}/current", f"{state_dir}/hours", f"{state_dir}/result"
     dim = checkpoint(city_dimension(read_city_zones(spark, input_dir)))
     keys = ["country", "window_start"]
+    hour = F.date_trunc("hour", "ts_utc").cast("timestamp_ntz")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         landed = _land_batch(batch, state_dir, batch_id)
         counted = checkpoint(landed.where(_lag_seconds(landed) <= late_limit_hours * 3600))
         merge_deliveries(s, table, counted)
-        touched = (counted.join(dim, "city").select("country", F.to_date("ts_utc").alias("ts_date"))
-                   .distinct())
-        cities_dates = touched.join(dim, "country").select("city", "ts_date")
-        rows = _typed_current(_current_rows_for(s, table, cities_dates)).join(dim, "city")
-        windows = (rows.where(F.col("temperature").isNotNull())
-                   .groupBy("country", F.date_trunc("hour", "ts_utc").cast("timestamp_ntz").alias("window_start"))
-                   .agg(F.avg("temperature").alias("mean"), F.min("temperature").alias("min"),
-                        F.max("temperature").alias("max"), F.count(F.lit(1)).alias("readings"))
-                   .withColumn("ts_date", F.to_date("window_start")))
+        touched = checkpoint(counted.select("city", hour.alias("window_start"),
+                                            F.to_date("ts_utc").alias("ts_date")).distinct())
+        rows = (_typed_current(_current_rows_for(s, table, touched.select("city", "ts_date").distinct()))
+                .withColumn("window_start", hour)
+                .join(touched.select("city", "window_start"), ["city", "window_start"], "left_semi"))
+        per_city = (rows.join(dim, "city").groupBy("country", "city", "window_start")
+                    .agg(F.count("temperature").alias("n"), F.sum("temperature").alias("total"),
+                         F.min("temperature").alias("min"), F.max("temperature").alias("max"))
+                    .withColumn("ts_date", F.to_date("window_start")))
+        per_city = checkpoint(per_city)
+        merge_partitions(s, hours_path, _with_version(per_city, batch_id), ["ts_date"],
+                         latest_by(["country", "city", "window_start"], ["_version"]))
+        windows_touched = per_city.select("country", "window_start", "ts_date").distinct()
+        summaries = s.read.parquet(hours_path).join(windows_touched, ["country", "window_start", "ts_date"],
+                                                    "left_semi")
+        windows = (summaries.groupBy("country", "window_start", "ts_date")
+                   .agg((F.sum("total") / F.sum("n")).alias("mean"), F.min("min").alias("min"),
+                        F.max("max").alias("max"), F.sum("n").alias("readings")))
+        # A window left without temperatures keeps a row with 0 readings, so
+        # it replaces the stale one; reads skip such rows.
         merge_partitions(s, result, _with_version(windows, batch_id), ["ts_date"],
-                         replace_groups(["country", "ts_date"], keys))
+                         replace_groups(["country", "window_start"], keys))
 
     run_until_caught_up(_feed(spark, input_dir, feed_dir, max_files_per_trigger),
                         f"{state_dir}/checkpoint", apply)
-    return _read_or_empty(spark, result, ["country", "window_start", "mean", "min", "max", "readings"])
+    out = _read_or_empty(spark, result, ["country", "window_start", "mean", "min", "max", "readings"])
+    return out.where(F.col("readings") > 0)
 
 
 def stream_country_monthly_stats(spark: SparkSession, input_dir: str, state_dir: str | None = None,
