@@ -24,7 +24,7 @@ from meteolake.operators.ranking import (
 )
 from meteolake.operators.readings import MEASURES
 from meteolake.operators.seasons import SEASONS, season_gaps_from_facts, season_means
-from meteolake.operators.dimension import city_dimension, largest_country
+from meteolake.operators.dimension import largest_country
 from meteolake.plans.common import localized_facts
 from meteolake.sources.tables import read_city_zones
 
@@ -227,8 +227,11 @@ def gap_ranking_from_facts(facts: DataFrame, current: int = CURRENT_YEAR, previo
 
 
 def country_bound(spark: SparkSession, input_dir: str) -> int:
-    """Cities of the largest country in the city dimension."""
-    return largest_country(city_dimension(read_city_zones(spark, input_dir)))
+    """An upper bound on the cities of one country: distinct (country, city)
+    pairs of the zone table, counted per country (a city listed under two
+    countries counts in both, which only raises the bound)."""
+    pairs = read_city_zones(spark, input_dir).select("country", "city").distinct()
+    return largest_country(pairs)
 
 
 def seasonal_gap_ranking_positional(spark: SparkSession, input_dir: str, current: int = CURRENT_YEAR,
