@@ -23,7 +23,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.tables import read_table
@@ -100,25 +100,24 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4, blocks: int = 3,
     fp = F.col("fingerprint")
     views = F.array(*[F.struct(F.lit(v).cast("byte").alias("view"), F.lit(k).cast("long").alias("keep"),
                                F.lit(m).cast("long").alias("flip")) for v, k, m in _views(max_distance, blocks)])
-    variants = (prints.select("fingerprint", F.explode(views).alias("v"))
+    # Each row becomes many, so few rows are spread over all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = (prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(views).alias("v"))
                 .select("fingerprint", F.col("v.view").alias("view"),
                         fp.bitwiseAND(F.col("v.keep")).bitwiseXOR(F.col("v.flip")).alias("variant")))
     # A variant met by one fingerprint only is the normal case and ends here.
-    met = checkpoint(variants.groupBy("view", "variant")
-                     .agg(F.count("*").alias("n"), F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-                     .where("n > 1"))
+    bucket = Window.partitionBy("view", "variant")
+    met = checkpoint(variants.withColumn("n", F.count("*").over(bucket)).where("n > 1"))
     near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance
-    twos = met.where("n = 2").select(F.col("low").alias("src"), F.col("high").alias("dst"))
-    several = checkpoint(variants.join(met.where("n > 2").select("view", "variant", "n"), ["view", "variant"]))
-    few = several.where(F.col("n") < crowd).select("view", "variant", F.col("fingerprint").alias("src"))
+    few = met.where(F.col("n") < crowd).select("view", "variant", F.col("fingerprint").alias("src"))
     few = few.join(few.withColumnRenamed("src", "dst"), ["view", "variant"]).where("src < dst").select("src", "dst")
     whole = F.array(*[F.lit(_signed(m)).cast("long") for m in _ball(list(range(BITS)), (max_distance + 1) // 2)])
-    crowded = several.where(F.col("n") >= crowd).select("fingerprint").distinct()
+    crowded = met.where(F.col("n") >= crowd).select("fingerprint").distinct()
     balls = (crowded.select("fingerprint", F.explode(whole).alias("flip"))
              .groupBy(fp.bitwiseXOR(F.col("flip")).alias("variant")).agg(F.collect_set("fingerprint").alias("all"))
              .where(F.size("all") > 1)
              .select(F.array_min("all").alias("src"), F.explode("all").alias("dst")).where("src < dst"))
-    return twos.unionByName(few).unionByName(balls).distinct().where(near)
+    return few.unionByName(balls).distinct().where(near)
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
