@@ -49,8 +49,10 @@ class WordEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if piece[-1] in ".," and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
+            return self[piece[:-1]] + self[piece[-1]]
         elif piece.isalpha() and (word := piece.lower()).isalpha() and max(word) < "ɐ":
+            if word != piece and word in self:
+                return self[word]
             # One word of composed Latin letters goes straight to the vocabulary's merges.
             tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
             ids = b"".join([self.bytes[t.id] for t in tokens])
