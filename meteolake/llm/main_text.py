@@ -148,18 +148,23 @@ class ContentModel:
     def marginals(self, page: Page) -> list[float]:
         """Probability of each element to be main text."""
         own = [math.exp(max(-30.0, min(30.0, sum(self.weights.get(e, 0.0) for e in seen)))) for seen in page.evidence()]
+        # Unnamed inline elements are part of the text around them and share its state.
+        joined = [t in INLINE and not names for t, names in zip(page.tags, page.names)]
         oo, om, mo, mm = (self.spread[k] for k in ((False, False), (False, True), (True, False), (True, True)))
         n = len(own)
         # Upward: ``up`` is the odds of a node's subtree, ``sent`` its message to the parent as a ratio.
         up, sent = own[:], [1.0] * n
         for node in range(n - 1, 0, -1):
-            sent[node] = (mo + mm * up[node]) / (oo + om * up[node])
+            sent[node] = up[node] if joined[node] else (mo + mm * up[node]) / (oo + om * up[node])
             parent = page.parents[node]
             up[parent] = min(1e200, max(1e-200, up[parent] * sent[node]))
         # Downward: the parent's odds without this child's own message, passed through the potentials.
         odds = up[:]
         odds[0] *= 1e-3  # the page itself holds the main text but is not part of it
         for node in range(1, n):
+            if joined[node]:
+                odds[node] = odds[page.parents[node]]
+                continue
             rest = min(1e200, max(1e-200, odds[page.parents[node]] / sent[node]))
             odds[node] = min(1e200, max(1e-200, up[node] * (om + mm * rest) / (oo + mo * rest)))
         return [o / (1 + o) for o in odds]
