@@ -32,14 +32,20 @@ _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def epoch_seconds(ts_ntz) -> Column:
-    """Whole seconds since 1970 of a UTC TIMESTAMP_NTZ, independent of the session zone."""
+    """Whole seconds since 1970 of a UTC TIMESTAMP_NTZ, independent of the session zone.
+
+    Built from the date and time fields: differences between timestamps pass
+    through the session zone, which skips and repeats hours.
+    """
     t = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), t)
+    days = F.unix_date(t.cast("date")).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
 def epoch_micros(ts_ntz) -> Column:
     t = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), t)
+    fraction = (F.extract(F.lit("SECOND"), t) % 1 * 1_000_000).cast("long")
+    return epoch_seconds(t) * 1_000_000 + fraction
 
 
 def utc_wall_clock(ts) -> Column:
@@ -47,3 +53,9 @@ def utc_wall_clock(ts) -> Column:
     exactly and whatever the session zone is."""
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_add("MICROSECOND", F.unix_micros(t), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def utc_hour(ts_ntz: Column) -> Column:
+    """The whole UTC hour of a UTC TIMESTAMP_NTZ, independent of the session zone."""
+    hours = F.floor(epoch_seconds(ts_ntz) / 3600).cast("int")
+    return F.timestamp_add("HOUR", hours, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

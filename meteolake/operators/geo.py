@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.geodesy import chord_for_km, great_circle_km, unit_vector
-from meteolake.session import checkpoint
 
 # Cells are made slightly wider than the chord so rounding never loses a pair.
 _CELL_MARGIN = 1.0 + 1e-9
@@ -69,37 +68,3 @@ def nearest_within(probe: DataFrame, points: DataFrame, max_km: float, key: str,
     pairs = within_distance(probe, points, max_km, [key], [point_id, *point_cols], distance=distance)
     best = F.min_by(F.struct(point_id, distance, *point_cols), F.struct(distance, point_id))
     return pairs.groupBy(key).agg(best.alias("_m")).select(key, "_m.*")
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v",
-                         max_iterations: int = 200) -> DataFrame:
-    """Smallest vertex of each vertex's component, by label propagation.
-
-    ``vertices`` has column ``vertex``; ``edges`` has ``src, dst`` (either
-    direction is enough).  Each round takes the minimum label over a
-    vertex's neighbours and then jumps to its label's label, which halves
-    long chains; the loop stops when no label changes.  Every round is
-    checkpointed, so the plan stays short and survives lost executors.
-    Returns ``vertex, label``.
-    """
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct())
-    und = checkpoint(und)
-    labels = checkpoint(vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).distinct())
-    for _ in range(max_iterations):
-        from_neighbours = (und.join(labels.withColumnRenamed("v", "b"), "b")
-                           .select(F.col("a").alias("v"), "label"))
-        merged = labels.unionByName(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
-        jumped = (merged.alias("m").join(merged.alias("n"), F.col("m.label") == F.col("n.v"), "left")
-                  .select(F.col("m.v").alias("v"),
-                          F.least(F.col("m.label"), F.coalesce(F.col("n.label"), F.col("m.label"))).alias("label")))
-        jumped = checkpoint(jumped)
-        changed = (jumped.alias("j").join(labels.alias("o"), "v")
-                   .where(F.col("j.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("v", vertex)

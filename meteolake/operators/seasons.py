@@ -49,6 +49,11 @@ def season_means(facts: DataFrame, seasons: Mapping[int, Sequence[int]] = SEASON
             .agg(F.avg("temperature").alias("mean")))
 
 
+def exact_mean(value: Column) -> Column:
+    """Mean of a reading, the same whatever order its rows are summed in."""
+    return F.sum(value.cast("decimal(18,6)")).cast("double") / F.count(value)
+
+
 def season_gap(means: DataFrame, keys: Sequence[str] = ("year", "country", "city"),
                unpaired: str = "drop") -> DataFrame:
     """``keys, gap``: |season 2 mean - season 1 mean|.
@@ -80,8 +85,8 @@ def season_gaps_from_facts(facts: DataFrame, seasons: Mapping[int, Sequence[int]
     season = season_of(F.col("month"), seasons)
     labels = sorted(seasons)
     wide = (df.groupBy("year", "country", "city")
-            .agg(F.avg(F.when(season == labels[0], F.col("temperature"))).alias("s1"),
-                 F.avg(F.when(season == labels[1], F.col("temperature"))).alias("s2")))
+            .agg(exact_mean(F.when(season == labels[0], F.col("temperature"))).alias("s1"),
+                 exact_mean(F.when(season == labels[1], F.col("temperature"))).alias("s2")))
     paired = F.abs(F.col("s2") - F.col("s1"))
     if unpaired == "drop":
         return wide.where(F.col("s1").isNotNull() & F.col("s2").isNotNull()).select(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.dimension import city_dimension as build_dimension
 from meteolake.operators.dimension import observed_cities, require_cities
-from meteolake.operators.geo import connected_components, nearest_within, within_distance
+from meteolake.operators.components import connected_components
+from meteolake.operators.geo import nearest_within, within_distance
 from meteolake.sources.tables import (
     read_city_attributes, read_city_zones, read_gazetteer, read_observations,
 )
@@ -103,7 +104,9 @@ def regional_city_groups(spark: SparkSession, input_dir: str, max_km: float = NE
     edges = (within_distance(cities, other, max_km, ["city"], ["other"])
              .where(F.col("city") < F.col("other"))
              .select(F.col("city").alias("src"), F.col("other").alias("dst")))
-    labels = connected_components(cities.select(F.col("city").alias("v")), edges)
+    groups = connected_components(edges).withColumnRenamed("node", "v")
+    labels = (cities.select(F.col("city").alias("v")).distinct().join(groups, "v", "left")
+              .select("v", F.coalesce("component", "v").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("v").alias("city"), F.col("label").alias("group_city"),
                                               "group_size")

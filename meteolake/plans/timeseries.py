@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.calendar import epoch_seconds
+from meteolake.functions.calendar import epoch_seconds, utc_hour
 from meteolake.operators.clearsky import MIN_CLEAR_HOURS
 from meteolake.operators.readings import current_readings
 from meteolake.operators.sequence import carry_forward, islands, previous_row, trailing_totals
@@ -36,7 +36,7 @@ def reading_gaps(spark: SparkSession, input_dir: str, min_hours: float = GAP_HOU
 def coverage_by_city_month(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per city and UTC month, the share of hours with at least one reading."""
     cur = _current(spark, input_dir)
-    hours = cur.select("city", F.date_trunc("hour", "ts_utc").alias("hour")).distinct()
+    hours = cur.select("city", utc_hour(F.col("ts_utc")).alias("hour")).distinct()
     return (hours.groupBy("city", F.year("hour").alias("year"), F.month("hour").alias("month"))
             .agg(F.count(F.lit(1)).alias("hours_covered"),
                  (F.dayofmonth(F.last_day(F.min("hour"))) * 24).cast("int").alias("hours_in_month"))
@@ -56,7 +56,7 @@ def condition_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _hourly_temperature(spark, input_dir) -> DataFrame:
     cur = _current(spark, input_dir, ("temperature",))
-    return (cur.groupBy("city", F.date_trunc("hour", "ts_utc").cast("timestamp_ntz").alias("hour_utc"))
+    return (cur.groupBy("city", utc_hour(F.col("ts_utc")).alias("hour_utc"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("temperature")))
 
 

@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.calendar import epoch_seconds, utc_wall_clock
+from meteolake.functions.calendar import epoch_seconds, utc_hour, utc_wall_clock
 from meteolake.functions.cleaning import clear_flag, normalize_city, parse_utc_datetime, rescale_temperature, zero_to_null
 from meteolake.operators.daily import daily_summary, monthly_statistics_from_days
 from meteolake.operators.dimension import city_dimension, localize
@@ -158,7 +158,7 @@ def stream_hourly_country_temperature(spark: SparkSession, input_dir: str, state
     table, hours_path, result = f"{state_dir}/current", f"{state_dir}/hours", f"{state_dir}/result"
     dim = checkpoint(city_dimension(read_city_zones(spark, input_dir)))
     keys = ["country", "window_start"]
-    hour = F.date_trunc("hour", "ts_utc").cast("timestamp_ntz")
+    hour = utc_hour(F.col("ts_utc"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession

@@ -6,7 +6,8 @@ import random
 import pytest
 
 from meteolake.functions.geodesy import EARTH_RADIUS_KM
-from meteolake.operators.geo import connected_components, within_distance
+from meteolake.operators.components import connected_components
+from meteolake.operators.geo import within_distance
 from meteolake.plans import geography
 from tests.tables import write_tables
 
@@ -44,8 +45,7 @@ def test_geocode_across_antimeridian_and_ties(spark):
     assert got == {"East": (7, "FJ"), "Far": (None, None), "NoCoords": (None, None)}
 
 
-def test_connected_components_chain(spark):
-    verts = spark.createDataFrame([(v,) for v in "abcdefgh"], "v string")
-    edges = spark.createDataFrame([("h", "g"), ("g", "f"), ("f", "e"), ("e", "d"), ("b", "c")], "src string, dst string")
-    got = {r.v: r.label for r in connected_components(verts, edges).collect()}
-    assert got == {"a": "a", "b": "b", "c": "b", "d": "d", "e": "d", "f": "d", "g": "d", "h": "d"}
+def test_long_chain_is_one_component(spark):
+    edges = [(i, i + 1) for i in range(300)] + [(500, 501), (501, 500), (7, 7)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {**{i: 0 for i in range(301)}, 500: 500, 501: 500}

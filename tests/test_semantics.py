@@ -6,6 +6,7 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.sql import functions as F
 
+from meteolake.plans import timeseries
 from meteolake.functions.calendar import to_local_time
 from meteolake.functions.cleaning import clear_flag, parse_decimal, parse_utc_datetime, rescale_temperature
 from meteolake.operators.ranking import compare_ranks, rank_dense, rank_ordinal, top_k_per_group
@@ -222,3 +223,16 @@ def test_range_split_ranking_equals_window(spark, dense):
              rank_within(df, ["country", "year"], "gap", dense, "city", split_above=0, buckets=8).collect()}
     assert split == plain
     assert len(set(plain.values())) > 30
+
+
+def test_utc_hours_ignore_the_session_zone(spark):
+    """At 01:00 UTC on 2017-03-26 clocks in Rome jump from 02:00 to 03:00."""
+    folder = write_tables(spark, [obs("2017-03-26 01:10:00", "Alpha"), obs("2017-03-26 02:10:00", "Alpha"), obs("2017-03-26 03:10:00", "Alpha")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:
+        assert [r.hours_covered for r in timeseries.coverage_by_city_month(spark, folder).collect()] == [3]
+        hours = timeseries.hourly_resampled_temperature(spark, folder).collect()
+        assert sorted(r.hour_utc.hour for r in hours) == [1, 2, 3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
