@@ -25,12 +25,16 @@ BLOCK = 4096  # vectors compared with as many others in one task
 _SLACK = 1e-6
 
 
-def _net(points: np.ndarray, radius: float) -> np.ndarray:
-    """Indexes of points of which no two are within ``radius`` and one is near every point."""
-    left, centres = np.arange(len(points)), []
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0, (points ** 2).sum(1)[:, None] + (centres ** 2).sum(1) - 2 * points @ centres.T))
+
+
+def _net(gaps: np.ndarray, left: np.ndarray, radius: float) -> np.ndarray:
+    """Those of ``left`` of which no two are within ``radius`` and one is near every other; ``gaps`` holds all distances."""
+    centres = []
     while len(left):
         centres.append(left[0])
-        left = left[np.linalg.norm(points[left] - points[left[0]], axis=1) > radius]
+        left = left[gaps[left[0], left] > radius]
     return np.array(centres, int)
 
 
@@ -41,23 +45,23 @@ def cells_of(sample: np.ndarray, n_cells: int, reach: float, crowd: int = 8) ->
     threshold.  A node of the lowest level with ``crowd`` sampled vectors or more
     is a narrow cell; the widest nodes, ``n_cells`` at most, are the others.
     """
-    radius, level = 1.0, _net(sample, 1.0)
+    gaps = _distances(sample, sample)
+    np.fill_diagonal(gaps, 0)
+    radius, level = 1.0, _net(gaps, np.arange(len(sample)), 1.0)
     wide = level[:n_cells]
     while radius > reach / 2:
         radius /= 2
-        inside = np.argmin(sample @ sample[level].T * -2 + (sample[level] ** 2).sum(1), axis=1)
-        level = np.concatenate([own[_net(sample[own], radius)] for node in range(len(level))
-                                if len(own := np.flatnonzero(inside == node))])
-    near = np.array([(np.linalg.norm(sample - sample[c], axis=1) <= reach / 2).sum() for c in level])
-    dense = level[near >= crowd]
+        inside = level[np.argmin(gaps[:, level], axis=1)]
+        level = np.concatenate([_net(gaps, np.flatnonzero(inside == node), radius) for node in level])
+    dense = level[(gaps[level] <= reach / 2).sum(1) >= crowd]
     # Dense nodes of neighbouring branches may lie close together.
-    dense = dense[_net(sample[dense], reach / 4)] if len(dense) else dense
+    dense = _net(gaps, dense, reach / 4)
     return sample[np.concatenate([dense, wide]).astype(int)], np.arange(len(dense) + len(wide)) < len(dense)
 
 
 def _assign(points: np.ndarray, centres: np.ndarray, narrow: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's cell and its distances to all centres."""
-    distances = np.sqrt(np.maximum(0, (points ** 2).sum(1)[:, None] + (centres ** 2).sum(1) - 2 * points @ centres.T))
+    distances = _distances(points, centres)
     usable = np.where(narrow & (distances > reach / 2 - _SLACK), np.inf, distances)
     usable[:, narrow] -= 10  # a narrow cell takes whatever it covers
     return usable.argmin(1), distances
