@@ -2,9 +2,8 @@
 follow, so one pass over the readings can feed them all.
 
 Each measure keeps count, mean, population M2 (sum of squared deviations),
-min and max per day; days merge into months with the parallel variance
-formula M2 = sum(M2_d) + sum(n_d * mean_d^2) - N * mean^2, which is exact in
-real arithmetic and loses far less precision than a raw sum of squares.
+min and max per day.  Days merge into months around the month's own mean,
+M2 = sum(M2_d + n_d * (mean_d - mean)^2), so no large sums are subtracted.
 """
 
 from __future__ import annotations
@@ -31,25 +30,29 @@ def daily_summary(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
     return facts.groupBy("country", "city", "year", "month", "day").agg(*aggs)
 
 
-def monthly_statistics_from_days(days: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """``measure, keys, mean, min, max, stddev`` merged from day summaries."""
+def monthly_statistics_from_days(days: DataFrame, keys: Sequence[str], measures: Sequence[str],
+                                 keep_empty: bool = False) -> DataFrame:
+    """``measure, keys, mean, min, max, stddev`` merged from day summaries.
+
+    ``keep_empty`` also returns groups without a value, with null statistics.
+    """
+    means = days.groupBy(*keys).agg(*[
+        F.try_divide(F.sum(F.col(f"{m}_n") * F.col(f"{m}_mean")), F.sum(f"{m}_n")).alias(f"{m}__mean") for m in measures])
     aggs = []
     for m in measures:
-        n, mean = F.col(f"{m}_n"), F.col(f"{m}_mean")
-        aggs += [F.sum(n).alias(f"{m}__n"), F.sum(n * mean).alias(f"{m}__s"),
-                 F.sum(n * mean * mean).alias(f"{m}__q"), F.sum(f"{m}_m2").alias(f"{m}__m2"),
+        off = F.col(f"{m}_mean") - F.col(f"{m}__mean")
+        aggs += [F.sum(f"{m}_n").alias(f"{m}__n"), F.max(f"{m}__mean").alias(f"{m}__avg"),
+                 F.sum(F.col(f"{m}_m2") + F.col(f"{m}_n") * off * off).alias(f"{m}__m2"),
                  F.min(f"{m}_min").alias(f"{m}__min"), F.max(f"{m}_max").alias(f"{m}__max")]
-    wide = days.groupBy(*keys).agg(*aggs)
+    wide = days.join(means, list(keys)).groupBy(*keys).agg(*aggs)
     rows = []
     for m in measures:
-        n, s = F.col(f"{m}__n"), F.col(f"{m}__s")
-        mean = s / n
-        m2 = F.greatest(F.col(f"{m}__m2") + F.col(f"{m}__q") - s * s / n, F.lit(0.0))
-        rows.append(F.struct(F.lit(m).alias("measure"), n.alias("n"), mean.alias("mean"),
+        n = F.col(f"{m}__n")
+        rows.append(F.struct(F.lit(m).alias("measure"), n.alias("n"), F.col(f"{m}__avg").alias("mean"),
                              F.col(f"{m}__min").alias("min"), F.col(f"{m}__max").alias("max"),
-                             F.when(n > 1, F.sqrt(m2 / (n - 1))).alias("stddev")))
+                             F.when(n > 1, F.sqrt(F.col(f"{m}__m2") / (n - 1))).alias("stddev")))
     return (wide.select(*keys, F.explode(F.array(*rows)).alias("_m"))
-            .where(F.col("_m.n") > 0)
+            .where(F.lit(keep_empty) | (F.col("_m.n") > 0))
             .select(F.col("_m.measure").alias("measure"), *keys,
                     *[F.col(f"_m.{c}").alias(c) for c in ("mean", "min", "max", "stddev")]))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.calendar import calendar_fields, to_local_time
 from meteolake.functions.cleaning import normalize_city
-from meteolake.operators.joins import broadcast_if_small
 from meteolake.operators.readings import fail_when
 
 
@@ -44,12 +43,10 @@ def require_cities(cities: DataFrame, dim: DataFrame, what: str = "city dimensio
 def enrich_with_city(readings: DataFrame, dim: DataFrame, on_unknown: str = "fail") -> DataFrame:
     """Adds ``country`` and ``timezone`` by city name.
 
-    The dimension is broadcast when its size is checked to be small and
-    joined by shuffle otherwise.  A reading city absent from the dimension
+    Spark broadcasts the dimension if its size allows.  A reading city absent from the dimension
     fails the job naming it (``on_unknown="fail"``) or is dropped
     (``"drop"``).
     """
-    dim = broadcast_if_small(dim)
     if on_unknown == "drop":
         return readings.join(dim, "city", "inner")
     joined = readings.join(dim, "city", "left")
@@ -62,10 +59,3 @@ def localize(readings: DataFrame, dim: DataFrame, on_unknown: str = "fail") -> D
     df = enrich_with_city(readings, dim, on_unknown)
     df = df.withColumn("ts_local", to_local_time("ts_utc", "timezone"))
     return calendar_fields(df)
-
-
-def largest_country(dim: DataFrame) -> int:
-    """Cities of the country with the most cities: a bound on any per-country
-    group of city-level rows (one small job over the dimension)."""
-    row = dim.groupBy("country").count().agg(F.max("count").alias("m")).first()
-    return (row.m or 0) if row else 0

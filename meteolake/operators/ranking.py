@@ -1,34 +1,46 @@
-"""Ranks, top-k and ranked lists within groups."""
+"""Ranks, top-k and ranked lists within groups.
+
+Rows are range-partitioned by group and value, each task numbers its own range,
+and the counts of earlier ranges are carried over.  A group that holds most
+rows, or one very common value, is thus spread over many tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.operators.prefix import running_total
+from meteolake.session import checkpoint
+
+
+def _number(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Adds ``name``: 1, 2, 3... in ``order`` within ``partition``."""
+    # Written out, since ranges drawn anew for another branch of the plan would differ.
+    ranges = checkpoint(df.repartitionByRange(*partition, *order).withColumn("_range", F.spark_partition_id()))
+    return (running_total(ranges, partition, F.col("_range"), order, F.lit(1), name)
+            .withColumn(name, (F.col(name) + 1).cast("int")).drop("_range"))
+
 
 def rank_dense(df: DataFrame, partition: Sequence[str], by: str, name: str = "position") -> DataFrame:
     """Descending dense rank of ``by``: ties share a position, no gaps."""
-    w = Window.partitionBy(*partition).orderBy(F.col(by).desc())
-    return df.withColumn(name, F.dense_rank().over(w).cast("int"))
+    df = checkpoint(df)
+    values = _number(df.select(*partition, by).distinct(), partition, [F.col(by).desc()], name)
+    return df.join(values, [*partition, by])
 
 
 def rank_ordinal(df: DataFrame, partition: Sequence[str], by: str, tiebreak: str,
                  name: str = "position") -> DataFrame:
     """Position 1, 2, 3... by ``by`` descending, ties ordered by ``tiebreak`` ascending."""
-    w = Window.partitionBy(*partition).orderBy(F.col(by).desc(), F.col(tiebreak).asc())
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    return _number(df, partition, [F.col(by).desc(), F.col(tiebreak).asc()], name)
 
 
 def top_k_per_group(df: DataFrame, partition: Sequence[str], by: str, k: int = 3,
                     ties: str = "dense", tiebreak: str | None = None,
                     name: str = "position") -> DataFrame:
-    """First ``k`` dense ranks (``ties="dense"``) or first ``k`` rows (``"ordinal"``).
-
-    The rank filter right after the window lets Spark plan a group limit
-    that keeps only the top rows of each group before the shuffle.
-    """
+    """First ``k`` dense ranks (``ties="dense"``) or first ``k`` rows (``"ordinal"``)."""
     if ties == "dense":
         ranked = rank_dense(df, partition, by, name)
     else:
@@ -64,75 +76,3 @@ def compare_ranks(current: DataFrame, previous: DataFrame, keys: Sequence[str],
         return current.join(prev, list(keys), "inner")
     return (current.join(prev, list(keys), "left")
             .withColumn("lastPosition", F.coalesce("lastPosition", F.lit(0)).cast("int")))
-
-
-# Groups up to this many rows are ranked by one window task each; larger
-# groups are first cut into value ranges.
-SPLIT_RANK_ROWS = 2_000_000
-RANGE_BUCKETS = 64
-
-
-def _largest_group(df: DataFrame, partition: Sequence[str]) -> int:
-    row = df.groupBy(*partition).count().agg(F.max("count").alias("m")).first()
-    return (row.m or 0) if row else 0
-
-
-def _range_buckets(df: DataFrame, partition: Sequence[str], by: str, buckets: int) -> DataFrame:
-    """Adds ``_bucket``: 0 for a group's largest values, rising as values fall.
-
-    Bounds are approximate quantiles of each group (a mergeable sketch, so
-    no task sees a whole group); a value's bucket is the number of bounds
-    above it, so equal values always share a bucket.
-    """
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*partition).agg(F.percentile_approx(by, qs, 10_000).alias("_bounds"))
-    value = F.col(by)
-    return (df.join(bounds, list(partition))
-            .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b > value)))
-            .drop("_bounds"))
-
-
-def _offsets(bucketed: DataFrame, partition: Sequence[str]) -> DataFrame:
-    """Rows in the buckets above each bucket of a group."""
-    sizes = bucketed.groupBy(*partition, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-
-
-def rank_within(df: DataFrame, partition: Sequence[str], by: str, dense: bool = True,
-                tiebreak: str | None = None, name: str = "position",
-                split_above: int = SPLIT_RANK_ROWS, buckets: int = RANGE_BUCKETS,
-                group_bound: int | None = None) -> DataFrame:
-    """Descending dense rank (``dense``) or ordinal position (ties by
-    ``tiebreak``) of ``by`` within ``partition``, for groups of any size.
-
-    ``group_bound`` is a proven upper bound on group sizes (for example the
-    number of cities of the largest country); when it is within
-    ``split_above`` the plain window is used without looking at the data.
-    Otherwise the input is checkpointed (it is read several times) and its
-    largest group measured.  Small groups use one window per group.  Larger groups
-    are cut into value ranges: each range is ranked by its own window and
-    shifted by the count of values (dense: distinct values) above it, so a
-    country holding most cities is spread over many tasks.
-    """
-    from meteolake.session import checkpoint
-    partition = list(partition)
-    small = group_bound is not None and group_bound <= split_above
-    if not small:
-        df = checkpoint(df)
-        small = _largest_group(df, partition) <= split_above
-    if small:
-        if dense:
-            return rank_dense(df, partition, by, name)
-        return rank_ordinal(df, partition, by, tiebreak, name)
-    if dense:
-        values = _range_buckets(df.select(*partition, by).distinct(), partition, by, buckets)
-        w = Window.partitionBy(*partition, "_bucket").orderBy(F.col(by).desc())
-        ranked = (values.join(_offsets(values, partition), [*partition, "_bucket"])
-                  .select(*partition, by, (F.col("_offset") + F.row_number().over(w)).cast("int").alias(name)))
-        return df.join(ranked, [*partition, by])
-    rows = _range_buckets(df, partition, by, buckets)
-    w = Window.partitionBy(*partition, "_bucket").orderBy(F.col(by).desc(), F.col(tiebreak).asc())
-    return (rows.join(_offsets(rows, partition), [*partition, "_bucket"])
-            .withColumn(name, (F.col("_offset") + F.row_number().over(w)).cast("int"))
-            .drop("_bucket", "_offset"))

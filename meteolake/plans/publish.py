@@ -15,9 +15,9 @@ from meteolake.operators.readings import MEASURES
 from meteolake.plans.common import localized_facts
 from meteolake.operators.clearsky import all_months_qualify, qualifying_months
 from meteolake.operators.daily import daily_summary, monthly_statistics_from_days, season_gaps_from_days
-from meteolake.operators.ranking import rank_within
+from meteolake.operators.ranking import rank_dense, rank_ordinal
 from meteolake.plans.reports import (
-    CLEAR_SKY_MONTHS, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, country_bound,
+    CLEAR_SKY_MONTHS, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K,
     country_monthly_stats as country_monthly_stats_report, ranking_report,
 )
 from meteolake.session import checkpoint, fresh_dir
@@ -25,9 +25,9 @@ from meteolake.sinks.exports import export_cells, export_documents
 from meteolake.sinks.files import read_result, write_result
 from meteolake.sinks.tables import latest_by, merge_partitions
 from meteolake.sources.landing import LANDED_COLUMNS, land_feed, read_landed, split_deliveries
-from meteolake.sources.tables import read_city_zones, read_observations
+from meteolake.sources.tables import read_observations
 from meteolake.sources.wide import current_cells, header_names, to_wide
-from meteolake.operators.dimension import city_dimension
+from meteolake.operators.dimension import observed_cities
 
 
 # ------------------------------------------------------------- landing/merge
@@ -77,19 +77,17 @@ REPORT_ORDER = {
 }
 
 
-def report_results(days: DataFrame, group_bound: int | None = None) -> dict[str, DataFrame]:
-    """The published reports, all derived from one per-city-day summary.
-    ``group_bound`` bounds the cities of one country."""
+def report_results(days: DataFrame) -> dict[str, DataFrame]:
+    """The published reports, all derived from one per-city-day summary."""
     monthly = qualifying_months(days.select("year", "month", "day", "city", "hours"))
     stats = monthly_statistics_from_days(days, ["country", "year", "month"], MEASURES)
     out = {"clear_sky_cities": all_months_qualify(monthly, CLEAR_SKY_MONTHS)}
     for m in MEASURES:
         out[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m)
     years = (PREVIOUS_YEAR, CURRENT_YEAR)
-    dense = rank_within(season_gaps_from_days(days, years), ["country", "year"], "gap", group_bound=group_bound)
+    dense = rank_dense(season_gaps_from_days(days, years), ["country", "year"], "gap")
     out["seasonal_gap_ranking"] = ranking_report(dense, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "drop")
-    ordinal = rank_within(season_gaps_from_days(days, years, unpaired="keep"), ["country", "year"], "gap",
-                          dense=False, tiebreak="city", group_bound=group_bound)
+    ordinal = rank_ordinal(season_gaps_from_days(days, years, unpaired="keep"), ["country", "year"], "gap", "city")
     out["seasonal_gap_ranking_positional"] = ranking_report(ordinal, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "zero")
     return out
 
@@ -110,7 +108,7 @@ def publish_reports(spark: SparkSession, input_dir: str, output_dir: str | None
     output_dir = output_dir or fresh_dir(spark, "reports")
     days = shared_days(spark, input_dir)
     written = []
-    for name, df in report_results(days, country_bound(spark, input_dir)).items():
+    for name, df in report_results(days).items():
         path = f"{output_dir}/{name}"
         write_result(df, path, sort_by=REPORT_ORDER[name])
         written.append((name, read_result(spark, path, df.schema).count()))
@@ -154,7 +152,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def export_report_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """All report results as wide-column store cells."""
-    results = report_results(shared_days(spark, input_dir), country_bound(spark, input_dir))
+    results = report_results(shared_days(spark, input_dir))
     return _union([export_cells(results[name], table, family, keys, exclude=["measure"])
                    for name, table, family, keys in CELL_LAYOUT])
 
@@ -162,7 +160,7 @@ def export_report_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_report_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """All report results as keyed JSON documents, one collection per report."""
     days = shared_days(spark, input_dir)
-    results = report_results(days, country_bound(spark, input_dir))
+    results = report_results(days)
     frames = {"clear_sky_cities": results["clear_sky_cities"],
               "country_monthly_stats": monthly_statistics_from_days(days, ["country", "year", "month"], MEASURES),
               "seasonal_gap_ranking": results["seasonal_gap_ranking"],
@@ -172,6 +170,6 @@ def export_report_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def wide_measure_files(spark: SparkSession, input_dir: str, measure: str = "temperature") -> DataFrame:
     """Current readings of one measure in the wide file form: ``datetime`` and
-    one text column per city of the dimension (header names, '_' for space)."""
-    cities = header_names(city_dimension(read_city_zones(spark, input_dir)))
-    return to_wide(current_cells(read_observations(spark, input_dir), measure), cities)
+    one text column per city of the feed (header names, '_' for space)."""
+    observations = read_observations(spark, input_dir)
+    return to_wide(current_cells(observations, measure), header_names(observed_cities(observations)))

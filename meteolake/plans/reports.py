@@ -19,14 +19,10 @@ from meteolake.operators.aggregate import measure_statistics
 from meteolake.operators.clearsky import (
     MIN_CLEAR_DAYS, MIN_CLEAR_HOURS, all_months_qualify, daily_condition_hours, qualifying_months,
 )
-from meteolake.operators.ranking import (
-    collect_ranked_lists, rank_within,
-)
+from meteolake.operators.ranking import collect_ranked_lists, rank_dense, rank_ordinal
 from meteolake.operators.readings import MEASURES
 from meteolake.operators.seasons import SEASONS, season_gaps_from_facts, season_means
-from meteolake.operators.dimension import largest_country
 from meteolake.plans.common import localized_facts
-from meteolake.sources.tables import read_city_zones
 
 # The clear-sky report's months: February to April.
 CLEAR_SKY_MONTHS = (2, 3, 4)
@@ -142,15 +138,14 @@ def city_season_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 def season_gap_dense_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dense rank of each city's seasonal gap within its country and year."""
     gaps = season_gaps_from_facts(_temperature_facts(spark, input_dir))
-    return rank_within(gaps, ["country", "year"], "gap", group_bound=country_bound(spark, input_dir)).select(
+    return rank_dense(gaps, ["country", "year"], "gap").select(
         "year", "country", "city", "gap", "position")
 
 
 def season_gap_ordinal_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ordinal position of each city's gap (one-season cities keep their one mean)."""
     gaps = season_gaps_from_facts(_temperature_facts(spark, input_dir), unpaired="keep")
-    return rank_within(gaps, ["country", "year"], "gap", dense=False, tiebreak="city",
-                       group_bound=country_bound(spark, input_dir)).select(
+    return rank_ordinal(gaps, ["country", "year"], "gap", "city").select(
         "year", "country", "city", "gap", "position")
 
 
@@ -205,39 +200,25 @@ def seasonal_gap_ranking(spark: SparkSession, input_dir: str, current: int = CUR
     """Top-``k`` dense positions per country by ``current``-year gap, with the
     ``previous``-year position; cities without a previous gap are dropped."""
     facts = _temperature_facts(spark, input_dir, years=(previous, current))
-    return gap_ranking_from_facts(facts, current, previous, k, positional=False,
-                                  group_bound=country_bound(spark, input_dir))
+    return gap_ranking_from_facts(facts, current, previous, k, positional=False)
 
 
 def gap_ranking_from_facts(facts: DataFrame, current: int = CURRENT_YEAR, previous: int = PREVIOUS_YEAR,
-                           k: int = TOP_K, positional: bool = False, group_bound: int | None = None) -> DataFrame:
-    """The seasonal gap ranking over a localized fact table (dense or positional).
-
-    ``group_bound`` bounds the cities of one country (see ``rank_within``).
-    """
+                           k: int = TOP_K, positional: bool = False) -> DataFrame:
+    """The seasonal gap ranking over a localized fact table (dense or positional)."""
     years = (previous, current)
     if positional:
         gaps = season_gaps_from_facts(facts, years=years, unpaired="keep")
-        ranked = rank_within(gaps, ["country", "year"], "gap", dense=False, tiebreak="city",
-                             group_bound=group_bound)
+        ranked = rank_ordinal(gaps, ["country", "year"], "gap", "city")
         return ranking_report(ranked, current, previous, k, "zero")
     gaps = season_gaps_from_facts(facts, years=years)
-    ranked = rank_within(gaps, ["country", "year"], "gap", group_bound=group_bound)
+    ranked = rank_dense(gaps, ["country", "year"], "gap")
     return ranking_report(ranked, current, previous, k, "drop")
 
 
-def country_bound(spark: SparkSession, input_dir: str) -> int:
-    """An upper bound on the cities of one country: distinct (country, city)
-    pairs of the zone table, counted per country (a city listed under two
-    countries counts in both, which only raises the bound)."""
-    pairs = read_city_zones(spark, input_dir).select("country", "city").distinct()
-    return largest_country(pairs)
-
-
 def seasonal_gap_ranking_positional(spark: SparkSession, input_dir: str, current: int = CURRENT_YEAR,
                                     previous: int = PREVIOUS_YEAR, k: int = TOP_K) -> DataFrame:
     """At most ``k`` cities per country by ordinal position; one-season cities
     keep their one mean as gap; a missing previous position is 0."""
     facts = _temperature_facts(spark, input_dir, years=(previous, current))
-    return gap_ranking_from_facts(facts, current, previous, k, positional=True,
-                                  group_bound=country_bound(spark, input_dir))
+    return gap_ranking_from_facts(facts, current, previous, k, positional=True)

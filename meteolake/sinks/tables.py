@@ -44,7 +44,8 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partiti
         old = existing.join(touched, partition_by, "left_semi")
         merged = resolve(old.select(*updates.columns).unionByName(updates))
     merged = checkpoint(merged)
-    (merged.repartition(*partition_by).write.mode("overwrite")
+    # Small partitions share a task and large ones are split over several.
+    (merged.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

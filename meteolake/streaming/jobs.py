@@ -15,10 +15,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.calendar import epoch_seconds, utc_hour, utc_wall_clock
+from meteolake.functions.calendar import epoch_seconds, utc_hour
 from meteolake.functions.cleaning import clear_flag, normalize_city, parse_utc_datetime, rescale_temperature, zero_to_null
 from meteolake.operators.daily import daily_summary, monthly_statistics_from_days
-from meteolake.operators.dimension import city_dimension, localize
+from meteolake.operators.dimension import city_dimension, enrich_with_city, localize
 from meteolake.operators.readings import MEASURES
 from meteolake.plans.publish import merge_deliveries
 from meteolake.plans.timeseries import reporting_sessions
@@ -34,8 +34,9 @@ HOURLY_LATE_LIMIT_HOURS = 48
 SESSION_GAP_HOURS = 3
 
 
-def _lag_seconds(df: DataFrame) -> F.Column:
-    return epoch_seconds(utc_wall_clock("received_at")) - epoch_seconds("ts_utc")
+def _lag_micros() -> F.Column:
+    """How long after its reading time a delivery was received."""
+    return F.unix_micros("received_at") - epoch_seconds("ts_utc") * 1_000_000
 
 
 def _land_batch(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
@@ -59,9 +60,8 @@ def _with_version(df: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _feed(spark, input_dir, feed_dir, max_files):
-    if feed_dir is None:
-        return feed_stream(spark, input_dir, FEED_FILE, max_files)
-    return feed_stream(spark, feed_dir, None, max_files)
+    # As a pattern, the name finds a single file as well as a folder of part files.
+    return feed_stream(spark, feed_dir or f"{input_dir.rstrip('/')}/{{{FEED_FILE}}}", max_files)
 
 
 # ------------------------------------------------------------------ upsert
@@ -123,10 +123,12 @@ def stream_daily_clear_hours(spark: SparkSession, input_dir: str, state_dir: str
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        landed = checkpoint(_land_batch(batch, state_dir, batch_id).withColumn("_lag", _lag_seconds(batch)))
-        late = landed.where(F.col("_lag") > late_limit_days * 86400)
+        # Conditions alone are counted, so a malformed measure cell is no reason to set a row aside.
+        batch = batch.withColumns({m: F.lit(None).cast("string") for m in MEASURES})
+        landed = checkpoint(_land_batch(batch, state_dir, batch_id).withColumn("_lag", _lag_micros()))
+        late = landed.where(F.col("_lag") > late_limit_days * 86_400_000_000)
         late.drop("_lag").write.mode("overwrite").parquet(f"{state_dir}/late/batch={batch_id}")
-        counted = landed.where(F.col("_lag") <= late_limit_days * 86400).drop("_lag")
+        counted = landed.where(F.col("_lag") <= late_limit_days * 86_400_000_000).drop("_lag")
         merge_deliveries(s, table, counted)
         days = _localized_changes(counted, dim).select(
             "city", F.to_date("ts_local").alias("local_date")).distinct()
@@ -163,14 +165,14 @@ def stream_hourly_country_temperature(spark: SparkSession, input_dir: str, state
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         landed = _land_batch(batch, state_dir, batch_id)
-        counted = checkpoint(landed.where(_lag_seconds(landed) <= late_limit_hours * 3600))
+        counted = checkpoint(landed.where(_lag_micros() <= late_limit_hours * 3_600_000_000))
         merge_deliveries(s, table, counted)
         touched = checkpoint(counted.select("city", hour.alias("window_start"),
                                             F.to_date("ts_utc").alias("ts_date")).distinct())
         rows = (_typed_current(_current_rows_for(s, table, touched.select("city", "ts_date").distinct()))
                 .withColumn("window_start", hour)
                 .join(touched.select("city", "window_start"), ["city", "window_start"], "left_semi"))
-        per_city = (rows.join(dim, "city").groupBy("country", "city", "window_start")
+        per_city = (enrich_with_city(rows, dim).groupBy("country", "city", "window_start")
                     .agg(F.count("temperature").alias("n"), F.sum("temperature").alias("total"),
                          F.min("temperature").alias("min"), F.max("temperature").alias("max"))
                     .withColumn("ts_date", F.to_date("window_start")))
@@ -225,13 +227,15 @@ def stream_country_monthly_stats(spark: SparkSession, input_dir: str, state_dir:
         merge_partitions(s, days_path, _with_version(days, batch_id), ["year"], latest_by(day_keys, ["_version"]))
         months = days.select("country", "year", "month").distinct()
         summaries = s.read.parquet(days_path).join(months, ["country", "year", "month"], "left_semi")
-        stats = monthly_statistics_from_days(summaries, ["country", "year", "month"], MEASURES)
+        stats = monthly_statistics_from_days(summaries, ["country", "year", "month"], MEASURES, keep_empty=True)
+        # A month that a correction leaves without values keeps an empty row, which replaces the old one.
         merge_partitions(s, result, _with_version(stats, batch_id), ["year"],
                          replace_groups(["country", "year", "month"], keys))
 
     run_until_caught_up(_feed(spark, input_dir, feed_dir, max_files_per_trigger),
                         f"{state_dir}/checkpoint", apply)
-    return _read_or_empty(spark, result, ["measure", "country", "year", "month", "mean", "min", "max", "stddev"])
+    out = _read_or_empty(spark, result, ["measure", "country", "year", "month", "mean", "min", "max", "stddev"])
+    return out.where("mean is not null")
 
 
 # ---------------------------------------------------------------- sessions
@@ -309,21 +313,20 @@ def stream_late_deliveries(spark: SparkSession, input_dir: str, state_dir: str |
                            feed_dir: str | None = None, max_files_per_trigger: int | None = None,
                            late_limit_days: int = LATE_LIMIT_DAYS) -> DataFrame:
     """Distinct deliveries arriving more than ``late_limit_days`` after their
-    reading time, as an append-only side output.
+    reading time, in whatever order they come.
 
-    Exact re-deliveries share ``received_at``, so duplicates are dropped with
-    state bounded by a watermark on ``received_at``.
+    State: the late deliveries found so far, partitioned by UTC reading date.
+    Each batch adds those it doesn't hold yet, so replays are harmless.
     """
     state_dir = state_dir or fresh_dir(spark, "stream-late")
-    feed = _feed(spark, input_dir, feed_dir, max_files_per_trigger)
-    ts = parse_utc_datetime("datetime")
-    late = (feed.where(ts.isNotNull())
-            .withWatermark("received_at", "1 day")
-            .dropDuplicates(["city", "datetime", "received_at", "temperature", "pressure", "humidity",
-                             "weather_description"])
-            .select(normalize_city("city").alias("city"), ts.alias("ts_utc"), "received_at",
-                    ((F.unix_micros("received_at") / 1e6 - epoch_seconds(ts)) / 3600.0).alias("lag_hours"))
-            .where(F.col("lag_hours") > late_limit_days * 24))
-    run_until_caught_up(late, f"{state_dir}/checkpoint", sink_format="parquet",
-                        sink_path=f"{state_dir}/late")
-    return spark.read.parquet(f"{state_dir}/late").select("city", "ts_utc", "received_at", "lag_hours")
+    table, columns = f"{state_dir}/late", "city string, ts_utc timestamp_ntz, received_at timestamp, lag_hours double"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        late = (batch.select(normalize_city("city").alias("city"), parse_utc_datetime("datetime").alias("ts_utc"), "received_at")
+                .where(F.col("ts_utc").isNotNull() & (_lag_micros() > late_limit_days * 86_400_000_000))
+                .select("*", (_lag_micros() / 3_600_000_000).alias("lag_hours"), F.to_date("ts_utc").alias("ts_date")))
+        merge_partitions(batch.sparkSession, table, late, ["ts_date"], DataFrame.distinct)
+
+    run_until_caught_up(_feed(spark, input_dir, feed_dir, max_files_per_trigger), f"{state_dir}/checkpoint", apply)
+    found = read_table_if_exists(spark, table)
+    return spark.createDataFrame([], columns) if found is None else found.select("city", "ts_utc", "received_at", "lag_hours")

@@ -7,26 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from meteolake.sources.tables import FEED_SCHEMA
 
 
-def feed_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """New feed files of ``folder`` (matching ``pattern``) as a stream of raw rows."""
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New feed files of ``path``, a folder or a pattern, as a stream of raw rows."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint_dir: str, foreach_batch=None,
-                        sink_format: str | None = None, sink_path: str | None = None,
-                        output_mode: str = "append") -> None:
+def run_until_caught_up(stream: DataFrame, checkpoint_dir: str, foreach_batch) -> None:
     """Processes everything available now, then stops.  Progress is kept in
     ``checkpoint_dir``; running again later picks up only new files."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
-    if foreach_batch is not None:
-        writer = writer.foreachBatch(foreach_batch)
-    else:
-        writer = writer.format(sink_format).option("path", sink_path).outputMode(output_mode)
-    query = writer.start()
-    query.awaitTermination()
+    (stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+     .foreachBatch(foreach_batch).start().awaitTermination())

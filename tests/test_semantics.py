@@ -1,5 +1,6 @@
 """Hand-computed cases for the semantics the reports depend on."""
 
+import random
 from datetime import date, datetime, timezone
 from zoneinfo import ZoneInfo
 
@@ -211,18 +212,18 @@ def test_daily_summary_local_date(spark):
     assert got == [(date(2016, 12, 31), 1), (date(2017, 1, 1), 1)]
 
 
-@pytest.mark.parametrize("dense", [True, False])
-def test_range_split_ranking_equals_window(spark, dense):
-    import random
-    from meteolake.operators.ranking import rank_within
-    rng = random.Random(9)
-    rows = [(rng.choice(["US", "IL"]), 2017, f"city{i:04d}", float(rng.choice(range(40)))) for i in range(1500)]
-    df = spark.createDataFrame(rows, "country string, year int, city string, gap double")
-    plain = {r.city: r.position for r in rank_within(df, ["country", "year"], "gap", dense, "city").collect()}
-    split = {r.city: r.position for r in
-             rank_within(df, ["country", "year"], "gap", dense, "city", split_above=0, buckets=8).collect()}
-    assert split == plain
-    assert len(set(plain.values())) > 30
+def test_ranks_equal_brute_force(spark):
+    rng = random.Random(9)  # few distinct gaps, and one that a third of all cities share
+    rows = [(rng.choice(["US", "US", "IL"]), 2017, f"city{i:04d}", float(rng.choice([7, *range(40)][:rng.choice([1, 41, 41])]))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "country string, year int, city string, gap double").repartition(6)
+    for country in ("US", "IL"):
+        own = [r for r in rows if r[0] == country]
+        gaps = sorted({r[3] for r in own}, reverse=True)
+        dense = {r.city: r.position for r in rank_dense(df, ["country", "year"], "gap").where(F.col("country") == country).collect()}
+        assert dense == {r[2]: gaps.index(r[3]) + 1 for r in own}
+        ordinal = rank_ordinal(df, ["country", "year"], "gap", "city").where(F.col("country") == country).orderBy("position").collect()
+        assert [r.city for r in ordinal] == [r[2] for r in sorted(own, key=lambda r: (-r[3], r[2]))]
+        assert [r.position for r in ordinal] == list(range(1, len(own) + 1))
 
 
 def test_utc_hours_ignore_the_session_zone(spark):
