@@ -82,6 +82,14 @@ def test_repeated_lines_go(docs):
     assert all(got[i].n_removed == (i > 9) for i in range(9, 39))
 
 
+def test_lines_with_one_other_word_go(spark):
+    texts = [prose(i, n) for n in (8, 15, 30, 80, 140) for i in range(1000 * n, 1000 * n + 20)]
+    changed = [" ".join(w if i != len(t.split()) // 3 else "zorkel" for i, w in enumerate(t.split())) for t in texts]
+    docs = spark.createDataFrame([(i, t, None, None, len(t), None) for i, t in enumerate(texts + changed)], DOCS)
+    gone = {r.doc_id for r in lines.without_repeated_lines(docs).where("n_removed > 0").collect()}
+    assert not gone & set(range(100)) and all(len(gone & set(range(a, a + 20))) >= 18 for a in range(100, 200, 20))
+
+
 def test_repeated_passages(docs):
     found = passages.find_repeated_passages(docs).collect()
     assert {r.doc_id for r in found} >= {1, 2, *range(10, 39)} and not {r.doc_id for r in found} & {0, 3, 4, 5, 6, 7}
