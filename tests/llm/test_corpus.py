@@ -90,6 +90,13 @@ def test_lines_with_one_other_word_go(spark):
     assert not gone & set(range(100)) and all(len(gone & set(range(a, a + 20))) >= 18 for a in range(100, 200, 20))
 
 
+def test_long_lines_are_compared_by_edit_distance(spark):
+    words = prose(7, 400).split()
+    typos = " ".join("x" + w[1:] if i % 8 == 0 else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, " ".join(words), None, None, 0, None), (2, typos, None, None, 0, None)], DOCS)
+    assert [r.doc_id for r in lines.without_repeated_lines(docs).where("n_removed > 0").collect()] == [2]
+
+
 def test_repeated_passages(docs):
     found = passages.find_repeated_passages(docs).collect()
     assert {r.doc_id for r in found} >= {1, 2, *range(10, 39)} and not {r.doc_id for r in found} & {0, 3, 4, 5, 6, 7}
