@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,7 @@ from meteolake.llm.tables import read_table
 from meteolake.session import checkpoint
 
 BLOCK = 4096  # pieces packed together
+_PIECE = re.compile(r"[\S\x1c-\x1f]+")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -63,7 +65,9 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        # split() also takes the separators U+001C to U+001F for white space; the vocabulary has tokens for them.
+        pieces = _PIECE.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        return b"".join(map(self.__getitem__, pieces))
 
 
 @lru_cache(1)

@@ -23,7 +23,7 @@ def prose(seed, n):
 def docs(spark):
     """Made-up texts with copies, near copies, nulls, blanks and one very long line; ``score`` is an extra column."""
     base = prose(1, 400)
-    texts = [base, base, base + " more", None, "", "   \n\n", "one", prose(2, 30_000), "é ß 漢字\n\x00 x"]
+    texts = [base, base, base + " more", None, "", "   \n\n", "one", prose(2, 30_000), "é ß 漢字\n\x00 x a\x1cb \x1d c\x1e\x1f"]
     texts += [prose(i, 60) + "\n" + prose(99, 60) for i in range(10, 40)]
     rows = [(i, t, "en" if i % 3 else None, ("a", "b", None)[i % 3], None if t is None else len(t), None) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, DOCS).cache()
