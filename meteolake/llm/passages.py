@@ -1,26 +1,32 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
 A gear hash rolls over the UTF-8 bytes of each text and a chunk ends where its
-top bits are zero, so the cuts depend on the last 32 bytes only: text inserted
-elsewhere does not move them, and a repeated passage is cut alike wherever it
-stands.  Equal chunks meet by digest; neighbouring repeated chunks of a document
-make a passage.
+top bits are zero or where it is the least of its surroundings, which also cuts
+periodic text.  Cuts depend on the bytes nearby only: text inserted elsewhere
+does not move them, and a repeated passage is cut alike wherever it stands.
+Equal chunks meet by digest; neighbouring repeated chunks of a document make a
+passage, which then grows at both ends as far as its bytes equal those of the
+first place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.tables import read_table
+from meteolake.session import checkpoint
 
 _GEAR = np.random.default_rng(20_240_229).integers(0, 1 << 32, 256, dtype=np.uint32)
 _WINDOW = 32
+_AROUND = 32  # a cut is the least hash of so many bytes on either side
+_REACH = 512  # bytes a passage can grow at either end; chunks are hardly ever as long
 
 
 def chunk_ends(data: bytes, mean_bits: int, least: int) -> np.ndarray:
@@ -36,8 +42,12 @@ def chunk_ends(data: bytes, mean_bits: int, least: int) -> np.ndarray:
         longer = rolled.copy()
         longer[span:] += rolled[:-span] << np.uint32(span)
         rolled, span = longer, 2 * span
+    nearby, span = np.pad(rolled, _AROUND, constant_values=(1 << 32) - 1), 1
+    while span <= _AROUND:
+        nearby, span = np.minimum(nearby[:-span], nearby[span:]), 2 * span
+    cuts = (rolled >> np.uint32(32 - mean_bits) == 0) | (rolled == nearby[:len(rolled)])
     ends, last = [], 0
-    for end in (np.flatnonzero(rolled >> np.uint32(32 - mean_bits) == 0) + 1).tolist():
+    for end in (np.flatnonzero(cuts) + 1).tolist():
         while end < len(data) and data[end] & 0xC0 == 0x80:  # not inside a character
             end += 1
         if end - last >= least:
@@ -70,12 +80,68 @@ def chunks(docs: DataFrame, mean_bits: int = 5, least: int = 16) -> DataFrame:
     return ids.where("doc_id is not null").mapInArrow(run, "doc_id long, start int, end int, digest long")
 
 
+def _runs(parts: DataFrame, *more: Column) -> DataFrame:
+    """Joins the parts of each document that touch or overlap."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
+    return (parts.withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(in_order)).groupBy("doc_id", "_run")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"),
+                 F.max("n_copies").alias("n_copies"), *more).drop("_run"))
+
+
+def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, at, left, right``: the bytes on both sides of each of ``places`` (``doc_id, at``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                doc_id, text, places = (c[i].as_py() for c in batch.columns)
+                data = text.encode("utf-8", "replace")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id] * len(places), pa.int64()), pa.array(places, pa.int32()),
+                     pa.array([data[max(0, p - _REACH):p] for p in places], pa.binary()),
+                     pa.array([data[p:p + _REACH] for p in places], pa.binary())], ["doc_id", "at", "left", "right"])
+
+    wanted = places.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
+    return texts.join(wanted, "doc_id").mapInArrow(run, "doc_id long, at int, left binary, right binary")
+
+
+def _shared(own: bytes, first: bytes, backwards: bool) -> int:
+    """How many bytes, in whole characters, both have in common from the start, or ``backwards`` from the end."""
+    if backwards:
+        n = len(commonprefix([own[::-1], first[::-1]]))
+        while n and own[len(own) - n] & 0xC0 == 0x80:
+            n -= 1
+    else:
+        n = len(commonprefix([own, first]))
+        while 0 < n < len(own) and own[n] & 0xC0 == 0x80:
+            n -= 1
+    return n
+
+
+def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``runs`` with ``start`` and ``end`` moved outwards over the bytes that equal those around the first place."""
+    ends = checkpoint(runs.select("*", F.explode(F.array(
+        F.struct(F.lit(True).alias("back"), F.col("start").alias("at"), F.col("head.doc_id").alias("doc2"), F.col("head.start").alias("at2")),
+        F.struct(F.lit(False).alias("back"), F.col("end").alias("at"), F.col("tail.doc_id").alias("doc2"), F.col("tail.end").alias("at2"))
+    )).alias("e")).select("doc_id", "start", "end", "first_doc_id", "n_copies", "e.*"))
+    around = checkpoint(_surroundings(docs, ends.select("doc_id", "at").unionByName(ends.select(F.col("doc2").alias("doc_id"), F.col("at2").alias("at")))))
+    side = F.when(F.col("back"), F.col("left")).otherwise(F.col("right"))
+    both = ends.join(around, ["doc_id", "at"]).withColumn("own", side).drop("left", "right")
+    both = both.join(around.withColumnsRenamed({"doc_id": "doc2", "at": "at2"}), ["doc2", "at2"]).withColumn("first", side)
+    more = F.udf(_shared, "int")("own", "first", "back")
+    return (both.select("doc_id", "start", "end", "first_doc_id", "n_copies", "back", more.alias("more"))
+            .select("doc_id", F.when(F.col("back"), F.col("start") - F.col("more")).otherwise(F.col("start")).alias("start"),
+                    F.when(F.col("back"), F.col("end")).otherwise(F.col("end") + F.col("more")).alias("end"), "first_doc_id", "n_copies"))
+
+
 def find_repeated_passages(docs: DataFrame, mean_bits: int = 5, least: int = 16, least_passage: int = 120) -> DataFrame:
     """Passages that also stand in an earlier place: ``doc_id, start, end, first_doc_id, n_copies``.
 
     The first place of a chunk, by doc_id and offset, keeps it; every other one
-    counts as repeated.  Runs of repeated chunks of at least ``least_passage``
-    bytes are returned, with the smallest doc_id that keeps part of them and the
+    counts as repeated.  Runs of repeated chunks, grown over the equal bytes at
+    their ends, of at least ``least_passage`` bytes are returned, with the smallest doc_id that keeps part of them and the
     largest number of places of a chunk in them.  Offsets are UTF-8 bytes of the
     text.  Null and empty texts have no passages; rows with a null doc_id are
     left out.
@@ -86,15 +152,11 @@ def find_repeated_passages(docs: DataFrame, mean_bits: int = 5, least: int = 16,
                                             F.min(place).alias("first"))
                 .where("n_copies > 1"))
     later = found.join(repeated, "digest").where(place > F.col("first"))
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    begins = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
-    return (later.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(in_order))
-            .groupBy("doc_id", "_run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"),
-                 F.max("n_copies").alias("n_copies"))
-            .where(F.col("end") - F.col("start") >= least_passage).drop("_run"))
+    place = F.struct(F.col("first.doc_id"), F.col("first.start"), (F.col("first.start") + F.col("end") - F.col("start")).alias("end"))
+    runs = _runs(later, F.min_by(place, "start").alias("head"), F.max_by(place, "end").alias("tail"))
+    return _runs(_grown(docs, runs)).where(F.col("end") - F.col("start") >= least_passage)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage of 120 bytes or more that repeats text of another place in the documents."""
+    """Passages of 120 bytes or more that repeat text of another place; shorter than about 50 words, some are missed."""
     return find_repeated_passages(read_table(spark, folder, "documents"))

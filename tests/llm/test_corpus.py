@@ -102,6 +102,21 @@ def test_repeated_passages(docs):
     assert {r.doc_id for r in found} >= {1, 2, *range(10, 39)} and not {r.doc_id for r in found} & {0, 3, 4, 5, 6, 7}
 
 
+def test_short_and_periodic_passages_are_found_whole(spark):
+    rng = random.Random(8)
+    planted = [prose(i, 51) for i in range(500, 540)] + [" ".join([*rng.sample(WORDS, 1 + i % 3)] * 40) for i in range(40)]
+    rows = [(2 * i + k, f"{prose(2000 + 2 * i + k, 40)} # {t} # {prose(4000 + 2 * i + k, 40)}") for i, t in enumerate(planted) for k in (0, 1)]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    missing = {}
+    for i, t in enumerate(planted):
+        start = texts[2 * i + 1].index(f"# {t} #")
+        end = start + len(t) + 4
+        missing[i] = len(t) + 4 - max([min(r.end, end) - max(r.start, start) for r in found if r.doc_id == 2 * i + 1], default=0)
+    # The first place of a period can be a few periods off.
+    assert all(n <= (0 if i < 40 else 60) for i, n in missing.items()), {i: n for i, n in missing.items() if n}
+
+
 def test_section_tokens_add_up(docs):
     encoding, _ = token_counts._encoding(token_counts.default_ranks())
     got = token_counts.section_tokens(docs).groupBy("doc_id").agg(F.sum("n_tokens").alias("n"), F.sum("length").alias("k")).collect()
