@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.operators.seasons import MIDDAY_HOURS, SEASONS, season_of
+from meteolake.operators.seasons import MIDDAY_HOURS, SEASONS, exact, exact_gap, season_of
 
 
 def daily_summary(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -25,8 +25,8 @@ def daily_summary(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
                  (F.var_pop(m) * F.count(m)).alias(f"{m}_m2"),
                  F.min(m).alias(f"{m}_min"), F.max(m).alias(f"{m}_max")]
     midday = F.col("hour").between(*MIDDAY_HOURS)
-    aggs += [F.sum(F.when(midday, F.col("temperature"))).alias("midday_sum"),
-             F.count(F.when(midday, F.col("temperature"))).alias("midday_n")]
+    reading = exact(F.when(midday, F.col("temperature")))
+    aggs += [F.sum(reading).cast("decimal(24,12)").alias("midday_sum"), F.count(reading).alias("midday_n")]
     return facts.groupBy("country", "city", "year", "month", "day").agg(*aggs)
 
 
@@ -64,12 +64,7 @@ def season_gaps_from_days(days: DataFrame, years: Sequence[int] | None = None,
     df = days.where(season.isNotNull() & (F.col("midday_n") > 0))
     if years is not None:
         df = df.where(F.col("year").isin(list(years)))
-    labels = sorted(SEASONS)
-    wide = (df.groupBy("year", "country", "city")
-            .agg(*[(F.sum(F.when(season == lab, F.col("midday_sum")))
-                    / F.sum(F.when(season == lab, F.col("midday_n")))).alias(f"s{lab}") for lab in labels]))
-    paired = F.abs(F.col("s2") - F.col("s1"))
-    if unpaired == "drop":
-        return wide.where(F.col("s1").isNotNull() & F.col("s2").isNotNull()).select(
-            "year", "country", "city", paired.alias("gap"))
-    return wide.select("year", "country", "city", F.coalesce(paired, F.col("s1"), F.col("s2")).alias("gap"))
+    wide = df.groupBy("year", "country", "city").agg(
+        *[F.sum(F.when(season == label, F.col(f"midday_{name}"))).alias(f"{name}{label}") for label in (1, 2) for name in ("sum", "n")])
+    gap = exact_gap(*[F.col(c) for c in ("sum1", "n1", "sum2", "n2")], unpaired)
+    return wide.select("year", "country", "city", gap.alias("gap")).where("gap is not null")

@@ -49,9 +49,36 @@ def season_means(facts: DataFrame, seasons: Mapping[int, Sequence[int]] = SEASON
             .agg(F.avg("temperature").alias("mean")))
 
 
+def exact(value: Column) -> Column:
+    """A reading as a decimal, so that sums don't depend on the order of rows.
+
+    Readings of 10^12 and more, which no sensor sends, count as missing.
+    """
+    return value.try_cast("decimal(24,12)")
+
+
+def _mean(total: Column, n: Column) -> Column:
+    return F.when(n > 0, total.cast("decimal(24,12)") / n.cast("decimal(10,0)"))
+
+
 def exact_mean(value: Column) -> Column:
-    """Mean of a reading, the same whatever order its rows are summed in."""
-    return F.sum(value.cast("decimal(18,6)")).cast("double") / F.count(value)
+    """Mean of a reading; groups with equal means get equal numbers."""
+    return _mean(F.sum(exact(value)), F.count(exact(value))).cast("double")
+
+
+def exact_gap(total1: Column, n1: Column, total2: Column, n2: Column, unpaired: str = "drop") -> Column:
+    """The distance of two means given as sums and counts.
+
+    Both means are brought to one fraction that is divided once, so equal gaps
+    of different means get equal numbers.  Without one of the means the gap is
+    null (``unpaired="drop"``) or the other mean (``"keep"``).
+    """
+    n1, n2 = n1.cast("decimal(10,0)"), n2.cast("decimal(10,0)")
+    t1, t2 = total1.cast("decimal(24,12)"), total2.cast("decimal(24,12)")
+    gap = F.when((n1 > 0) & (n2 > 0), F.abs(t2 * n1 - t1 * n2) / (n1 * n2)).cast("double")
+    if unpaired == "drop":
+        return gap
+    return F.coalesce(gap, _mean(total1, n1).cast("double"), _mean(total2, n2).cast("double"))
 
 
 def season_gap(means: DataFrame, keys: Sequence[str] = ("year", "country", "city"),
@@ -77,18 +104,15 @@ def season_gaps_from_facts(facts: DataFrame, seasons: Mapping[int, Sequence[int]
                            unpaired: str = "drop") -> DataFrame:
     """``year, country, city, gap`` straight from readings in one aggregation.
 
-    Each season's mean is an ``avg`` over that season's readings only, so the
-    pooled means and their pairing need a single shuffle instead of two.
+    Each season's mean covers that season's readings only, so the pooled means
+    and their pairing need a single shuffle instead of two.
     """
     months = sorted({m for ms in seasons.values() for m in ms})
     df = filter_calendar(facts.where(F.col("temperature").isNotNull()), years, months, hours)
     season = season_of(F.col("month"), seasons)
-    labels = sorted(seasons)
-    wide = (df.groupBy("year", "country", "city")
-            .agg(exact_mean(F.when(season == labels[0], F.col("temperature"))).alias("s1"),
-                 exact_mean(F.when(season == labels[1], F.col("temperature"))).alias("s2")))
-    paired = F.abs(F.col("s2") - F.col("s1"))
-    if unpaired == "drop":
-        return wide.where(F.col("s1").isNotNull() & F.col("s2").isNotNull()).select(
-            "year", "country", "city", paired.alias("gap"))
-    return wide.select("year", "country", "city", F.coalesce(paired, F.col("s1"), F.col("s2")).alias("gap"))
+    value = {label: exact(F.when(season == label, F.col("temperature"))) for label in sorted(seasons)}
+    wide = df.groupBy("year", "country", "city").agg(
+        *[f(v).alias(f"{name}{label}") for label, v in value.items() for name, f in (("total", F.sum), ("n", F.count))])
+    first, second = value
+    gap = exact_gap(F.col(f"total{first}"), F.col(f"n{first}"), F.col(f"total{second}"), F.col(f"n{second}"), unpaired)
+    return wide.select("year", "country", "city", gap.alias("gap")).where("gap is not null")

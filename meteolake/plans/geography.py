@@ -52,7 +52,8 @@ def _cities(spark, input_dir) -> DataFrame:
     return read_city_attributes(spark, input_dir).distinct()
 
 
-def _places(spark, input_dir) -> DataFrame:
+def gazetteer_places(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The gazetteer as :func:`geocode` takes it."""
     g = read_gazetteer(spark, input_dir)
     return g.select("place_id", "latitude", "longitude", F.col("country").alias("place_country"),
                     F.col("timezone").alias("place_timezone"))
@@ -70,12 +71,12 @@ def geocode(cities: DataFrame, places: DataFrame, max_km: float = GEOCODE_MAX_KM
 
 def geocode_cities(spark: SparkSession, input_dir: str, max_km: float = GEOCODE_MAX_KM) -> DataFrame:
     """Each city's country and time zone from its nearest gazetteer place within 100 km."""
-    return geocode(_cities(spark, input_dir), _places(spark, input_dir), max_km)
+    return geocode(_cities(spark, input_dir), gazetteer_places(spark, input_dir), max_km)
 
 
 def cities_within_radius(spark: SparkSession, input_dir: str, max_km: float = GEOCODE_MAX_KM) -> DataFrame:
     """Every gazetteer place within 100 km of each city, with its distance."""
-    return within_distance(_cities(spark, input_dir), _places(spark, input_dir), max_km,
+    return within_distance(_cities(spark, input_dir), gazetteer_places(spark, input_dir), max_km,
                            ["city"], ["place_id"])
 
 

@@ -7,9 +7,10 @@ under the session's checkpoint folder and returns what it wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meteolake.operators.readings import MEASURES
 from meteolake.plans.common import localized_facts
@@ -25,7 +26,8 @@ from meteolake.sinks.exports import export_cells, export_documents
 from meteolake.sinks.files import read_result, write_result
 from meteolake.sinks.tables import latest_by, merge_partitions
 from meteolake.sources.landing import LANDED_COLUMNS, land_feed, read_landed, split_deliveries
-from meteolake.sources.tables import read_observations
+from meteolake.sources.lines import numbered_lines
+from meteolake.sources.tables import read_observations, table_exists
 from meteolake.sources.wide import current_cells, header_names, to_wide
 from meteolake.operators.dimension import observed_cities
 
@@ -73,7 +75,7 @@ REPORT_ORDER = {
     "country_monthly_stats_pressure": ["country", "year", "month"],
     "country_monthly_stats_humidity": ["country", "year", "month"],
     "seasonal_gap_ranking": ["country", "currentPosition", "city"],
-    "seasonal_gap_ranking_positional": ["country", "currentPosition"],
+    "seasonal_gap_ranking_positional": ["country", "currentPosition", "city"],
 }
 
 
@@ -99,21 +101,58 @@ def shared_days(spark: SparkSession, input_dir: str) -> DataFrame:
     return checkpoint(daily_summary(facts, MEASURES))
 
 
+REPORT_COLUMNS = ("year int, month int, country string, city string, mean double, min double, max double, stddev double, "
+                  "currentYear int, currentPosition int, lastYear int, lastPosition int")
+
+
+def require_new(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Fails if one of ``folders`` exists."""
+    for path in folders:
+        if table_exists(spark, path):
+            raise FileExistsError(f"result folder already exists: {path}")
+
+
+def write_reports(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str) -> None:
+    """Writes each report as one JSON Lines file, in report order, to ``<output_dir>/<report>``.
+
+    Nothing is written if one of the folders exists.
+    """
+    require_new(spark, [f"{output_dir}/{name}" for name in results])
+    for name, df in results.items():
+        write_result(df, f"{output_dir}/{name}", sort_by=REPORT_ORDER[name])
+
+
+def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``report`` and the columns of every written row, null where its report has no such column."""
+    rows = spark.read.schema(REPORT_COLUMNS).json([f"{output_dir}/{name}" for name in REPORT_ORDER])
+    return rows.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("report"), *rows.columns)
+
+
 def publish_reports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole batch job: reads the feed and the dimension once, computes every
     report and writes each as one JSON Lines file to ``<output_dir>/<report>``.
 
-    Fails if a report folder already exists.  Returns ``report, rows``.
+    Fails before writing if a report folder already exists.  Returns ``report, rows``.
     """
     output_dir = output_dir or fresh_dir(spark, "reports")
-    days = shared_days(spark, input_dir)
-    written = []
-    for name, df in report_results(days).items():
-        path = f"{output_dir}/{name}"
-        write_result(df, path, sort_by=REPORT_ORDER[name])
-        written.append((name, read_result(spark, path, df.schema).count()))
-    schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
-    return spark.createDataFrame(written, schema)
+    require_new(spark, [f"{output_dir}/{name}" for name in REPORT_ORDER])
+    write_reports(spark, report_results(shared_days(spark, input_dir)), output_dir)
+    names = spark.createDataFrame([(name,) for name in REPORT_ORDER], "report string")
+    return (names.join(read_reports(spark, output_dir).groupBy("report").agg(F.count("*").alias("n")), "report", "left")
+            .select("report", F.coalesce("n", F.lit(0)).alias("rows")))
+
+
+def publish_reports_sorted(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publishes all reports and returns every line written with its place in its file.
+
+    ``line`` counts from 1.  Files are ordered by year and city, by country and
+    month, or by country and position.
+    """
+    output_dir = output_dir or fresh_dir(spark, "reports")
+    publish_reports(spark, input_dir, output_dir)
+    lines = numbered_lines(spark, [f"{output_dir}/{name}" for name in REPORT_ORDER])
+    return (lines.select(F.col("folder").alias("report"), F.col("line").cast("long").alias("line"),
+                         F.from_json("text", REPORT_COLUMNS).alias("row")).select("report", "line", "row.*"))
 
 
 def write_report_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

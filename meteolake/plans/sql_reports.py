@@ -50,18 +50,25 @@ WHERE n > 0
 """
 
 GAP_RANKING_SQL = """
-WITH gaps AS (
+WITH sums AS (
+  -- Decimal sums and a single division give equal gaps equal numbers.
   SELECT year, country, city,
-         AVG(CASE WHEN month BETWEEN 1 AND 4 THEN temperature END) AS winter,
-         AVG(CASE WHEN month BETWEEN 6 AND 9 THEN temperature END) AS summer
+         CAST(SUM(CAST(temperature AS DECIMAL(24,12))) FILTER (WHERE month <= 4) AS DECIMAL(24,12)) AS winter,
+         CAST(COUNT(temperature) FILTER (WHERE month <= 4) AS DECIMAL(10,0)) AS winter_n,
+         CAST(SUM(CAST(temperature AS DECIMAL(24,12))) FILTER (WHERE month > 4) AS DECIMAL(24,12)) AS summer,
+         CAST(COUNT(temperature) FILTER (WHERE month > 4) AS DECIMAL(10,0)) AS summer_n
   FROM {facts}
   WHERE temperature IS NOT NULL AND hour BETWEEN 12 AND 15
     AND month IN (1, 2, 3, 4, 6, 7, 8, 9) AND year IN (:previous, :current)
   GROUP BY year, country, city
+), gaps AS (
+  SELECT year, country, city,
+         CAST(ABS(summer * winter_n - winter * summer_n) / (winter_n * summer_n) AS DOUBLE) AS gap
+  FROM sums WHERE winter_n > 0 AND summer_n > 0
 ), ranked AS (
   SELECT year, country, city,
-         DENSE_RANK() OVER (PARTITION BY country, year ORDER BY ABS(summer - winter) DESC) AS position
-  FROM gaps WHERE winter IS NOT NULL AND summer IS NOT NULL
+         DENSE_RANK() OVER (PARTITION BY country, year ORDER BY gap DESC) AS position
+  FROM gaps
 )
 SELECT c.country, c.city, :current AS currentYear, CAST(c.position AS INT) AS currentPosition,
        :previous AS lastYear, CAST(p.position AS INT) AS lastPosition

@@ -6,6 +6,7 @@ All readers take a folder or file path; any Hadoop URI works.  A folder
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,12 +75,12 @@ def read_gazetteer(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "gazetteer")
 
 
-def scan_city_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The city table as a CSV with a header, read by position and typed."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    first3 = raw.columns[:3]
-    return raw.select(
-        raw[first3[0]].alias("city"),
-        raw[first3[1]].try_cast("double").alias("latitude"),
-        raw[first3[2]].try_cast("double").alias("longitude"),
-    )
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store Spark reads."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True

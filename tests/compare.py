@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("observations", "city_zones", "city_attributes", "gazetteer")
+TABLES = ("observations", "city_zones", "city_attributes", "gazetteer", "input_files")
 
 
 def data_dir(name: str) -> str:

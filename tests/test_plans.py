@@ -34,7 +34,7 @@ def test_dimension_join_is_broadcast_and_dedup_is_hashed(spark):
 
 
 def test_scan_reads_only_needed_columns_and_pushes_time_bounds(spark):
-    text = formatted(reports.seasonal_gap_ranking(spark, data_dir("sf0.001")))
+    text = formatted(reports._temperature_facts(spark, data_dir("sf0.001"), years=(2016, 2017)))
     feed_scan = [block for block in text.split("Scan parquet") if "observations.parquet" in block][0]
     schema = feed_scan.split("ReadSchema:")[1].splitlines()[0]
     assert "temperature" in schema and "pressure" not in schema and "weather_description" not in schema
