@@ -125,15 +125,18 @@ def _language() -> Column:
     return F.pmod(F.xxhash64("lang"), F.lit(64)).cast("int")
 
 
-def log_ratios(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
+def log_ratios(texts: DataFrame, ids: DataFrame) -> tuple[np.ndarray, list[int]]:
     """For each bucket of n-grams, the scaled log ratio of its share in the trusted texts to that in all.
 
-    ``texts`` has ``text, language, trusted``.  Counts cover all texts of the
+    ``texts`` has ``doc_id, text, language``, ``ids`` the doc_id of trusted ones.  Counts cover all texts of the
     languages that have trusted ones, which are the second result; each task
     sends one row a bucket at most.
     """
-    size = F.octet_length("text")
-    sizes = (texts.groupBy("language").agg(F.sum(size).alias("n"), F.sum(F.when(F.col("trusted"), size)).alias("n_trusted"))
+    # Each partition's trusted ids fit in memory, so the texts need no sorting.
+    ids = ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)).hint("shuffle_hash")
+    marked = lambda rows: rows.join(ids, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    sizes = (marked(texts.select("doc_id", "language", F.octet_length("text").alias("size"))).groupBy("language")
+             .agg(F.sum("size").alias("n"), F.sum(F.when(F.col("trusted"), F.col("size"))).alias("n_trusted"))
              .where("n_trusted > 0").toPandas().set_index("language"))
     weights = np.zeros(64, np.int64)
     share = sizes / sizes.sum()
@@ -154,7 +157,7 @@ def log_ratios(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (seen, *counts[:, seen])], ["bucket", "n", "n_trusted"])
 
     exact = "decimal(38,0)"
-    sums = (texts.select("text", "language", "trusted").mapInArrow(run, "bucket long, n long, n_trusted long")
+    sums = (marked(texts).select("text", "language", "trusted").mapInArrow(run, "bucket long, n long, n_trusted long")
             .groupBy("bucket").agg(F.sum(F.col("n").cast(exact)).alias("n"), F.sum(F.col("n_trusted").cast(exact)).alias("n_trusted")).toPandas())
     counts = np.zeros((2, 1 << BUCKET_BITS))
     counts[:, sums["bucket"].to_numpy(np.int64)] = sums[["n_trusted", "n"]].to_numpy(float).T
@@ -179,8 +182,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = -0.1
     alone.  Null texts count as empty; repeated rows are judged alike.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _language().alias("language"))
-    ids = trusted.select(F.col("doc_id").alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
-    ratios, languages = log_ratios(texts.join(ids, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False))))
+    ratios, languages = log_ratios(texts, trusted)
     names = [*COUNTS, "n_ngrams", "total"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
