@@ -79,19 +79,30 @@ REPORT_ORDER = {
 }
 
 
-def report_results(days: DataFrame) -> dict[str, DataFrame]:
-    """The published reports, all derived from one per-city-day summary."""
+def clear_sky_result(days: DataFrame) -> dict[str, DataFrame]:
+    """The clear-sky report from day summaries."""
     monthly = qualifying_months(days.select("year", "month", "day", "city", "hours"))
+    return {"clear_sky_cities": all_months_qualify(monthly, CLEAR_SKY_MONTHS)}
+
+
+def monthly_results(days: DataFrame) -> dict[str, DataFrame]:
+    """The country monthly statistics of each measure from day summaries."""
     stats = monthly_statistics_from_days(days, ["country", "year", "month"], MEASURES)
-    out = {"clear_sky_cities": all_months_qualify(monthly, CLEAR_SKY_MONTHS)}
-    for m in MEASURES:
-        out[f"country_monthly_stats_{m}"] = stats.where(F.col("measure") == m)
+    return {f"country_monthly_stats_{m}": stats.where(F.col("measure") == m) for m in MEASURES}
+
+
+def ranking_results(days: DataFrame) -> dict[str, DataFrame]:
+    """Both seasonal gap rankings from day summaries."""
     years = (PREVIOUS_YEAR, CURRENT_YEAR)
     dense = rank_dense(season_gaps_from_days(days, years), ["country", "year"], "gap")
-    out["seasonal_gap_ranking"] = ranking_report(dense, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "drop")
     ordinal = rank_ordinal(season_gaps_from_days(days, years, unpaired="keep"), ["country", "year"], "gap", "city")
-    out["seasonal_gap_ranking_positional"] = ranking_report(ordinal, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "zero")
-    return out
+    return {"seasonal_gap_ranking": ranking_report(dense, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "drop"),
+            "seasonal_gap_ranking_positional": ranking_report(ordinal, CURRENT_YEAR, PREVIOUS_YEAR, TOP_K, "zero")}
+
+
+def report_results(days: DataFrame) -> dict[str, DataFrame]:
+    """The published reports, all derived from one per-city-day summary."""
+    return clear_sky_result(days) | monthly_results(days) | ranking_results(days)
 
 
 def shared_days(spark: SparkSession, input_dir: str) -> DataFrame:

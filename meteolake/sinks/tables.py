@@ -1,10 +1,11 @@
 """Tables kept current by merging new rows into the partitions they touch.
 
 A merge reads only the partitions its updates touch, resolves them with the
-existing rows, materializes the result in the checkpoint folder (so the
-write does not read the files it replaces) and overwrites exactly those
-partitions.  Merges whose resolution is idempotent (latest delivery wins,
-replace by key) can be rerun after a failure without changing the result.
+existing rows, stages the result inside the table's folder and then overwrites
+exactly those partitions.  If the job dies while it replaces partitions, the next
+merge first puts the staged rows in place, so no old row is lost.  Merges whose
+resolution is idempotent (latest delivery wins, replace by key) can then be rerun
+without changing the result.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.session import checkpoint
+from meteolake.sources.tables import table_exists
 
 
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -27,6 +29,31 @@ def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    # Small partitions share a task and large ones are split over several.
+    (rows.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+
+
+def _staged(path: str) -> str:
+    # Readers of the table skip names that begin with an underscore.
+    return f"{path}/_merge"
+
+
+def _stage(rows: DataFrame, path: str) -> None:
+    # The marker file is written last, and shows that all rows are there.
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(_staged(path))
+
+
+def finish_merge(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Puts the rows in place that a stopped merge had staged for the table at ``path``."""
+    if table_exists(spark, f"{_staged(path)}/_SUCCESS"):
+        rows = spark.read.parquet(_staged(path))
+        if not rows.isEmpty():
+            _replace_partitions(rows, path, partition_by)
+            _stage(spark.createDataFrame([], rows.schema), path)
+
+
 def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partition_by: Sequence[str],
                      resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrites the partitions of ``path`` touched by ``updates`` with
@@ -35,6 +62,7 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partiti
     ``updates`` must have the table's columns, partition columns included.
     """
     partition_by = list(partition_by)
+    finish_merge(spark, path, partition_by)
     existing = read_table_if_exists(spark, path)
     updates = checkpoint(updates)
     if existing is None:
@@ -43,11 +71,10 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partiti
         touched = updates.select(*partition_by).distinct()
         old = existing.join(touched, partition_by, "left_semi")
         merged = resolve(old.select(*updates.columns).unionByName(updates))
-    merged = checkpoint(merged)
-    # Small partitions share a task and large ones are split over several.
-    (merged.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    _stage(merged, path)
+    rows = spark.read.parquet(_staged(path))
+    _replace_partitions(rows, path, partition_by)
+    _stage(spark.createDataFrame([], rows.schema), path)
 
 
 def latest_by(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
