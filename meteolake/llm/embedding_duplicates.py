@@ -1,12 +1,13 @@
 """Near-duplicate vectors by a cover tree and a dual traversal of its nodes.
 
-The tree is grown on a bounded sample: every level is a net of centres with half
-the radius of the level above.  Its upper nodes divide all vectors into cells;
-nodes at the lowest level that gather many sampled vectors are cells of their
-own.  Covering radii are measured on all vectors, so the bounds hold whatever the
-sample was.  A pair of cells is compared only if their distance less both radii
-is within the threshold, and the vectors of a cell that is narrower than the
-threshold are linked without comparing them.
+The tree is grown on a bounded sample.  Each level halves the radius of the level
+above, and a node is opened only where vectors gather; the others stay with it.
+Every vector goes to the finest node that covers it.  Covering radii are measured
+on all vectors, so the bounds hold whatever the sample was.  The traversal starts
+with all pairs of roots, drops each pair of nodes whose distance less both radii is
+beyond the threshold, and opens the wider node of the others.  Vectors are compared
+in the pairs that are left; those of a node narrower than the threshold are linked
+without comparing them.
 """
 
 from __future__ import annotations
@@ -38,41 +39,77 @@ def _net(gaps: np.ndarray, left: np.ndarray, radius: float) -> np.ndarray:
     return np.array(centres, int)
 
 
-def cells_of(sample: np.ndarray, n_cells: int, reach: float, crowd: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Centres of the cells, and which of them are narrow (radius ``reach / 2``).
+def grow_tree(sample: np.ndarray, n_roots: int, reach: float, crowd: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centres, parents (-1 for roots) and radii of a cover tree's nodes, parents first.
 
-    Levels start at radius 1 and halve until a node is narrower than the
-    threshold.  A node of the lowest level with ``crowd`` sampled vectors or more
-    is a narrow cell; the widest nodes, ``n_cells`` at most, are the others.
+    Roots have radius 1 but take all vectors; there are ``n_roots`` at most.  A
+    node has a child of half its radius wherever that holds ``crowd`` sampled
+    vectors or more; the last level has radius ``reach / 2``.
     """
     gaps = _distances(sample, sample)
     np.fill_diagonal(gaps, 0)
-    radius, level = 1.0, _net(gaps, np.arange(len(sample)), 1.0)
-    wide = level[:n_cells]
-    while radius > reach / 2:
-        radius /= 2
-        inside = level[np.argmin(gaps[:, level], axis=1)]
-        level = np.concatenate([_net(gaps, np.flatnonzero(inside == node), radius) for node in level])
-    dense = level[(gaps[level] <= reach / 2).sum(1) >= crowd]
-    # Dense nodes of neighbouring branches may lie close together.
-    dense = _net(gaps, dense, reach / 4)
-    return sample[np.concatenate([dense, wide]).astype(int)], np.arange(len(dense) + len(wide)) < len(dense)
-
-
-def _assign(points: np.ndarray, centres: np.ndarray, narrow: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cell and its distances to all centres."""
+    roots = _net(gaps, np.arange(len(sample)), 1.0)[:n_roots]
+    nearest = gaps[:, roots].argmin(1)
+    nodes = [(c, -1, 1.0, np.flatnonzero(nearest == i)) for i, c in enumerate(roots)]
+    for at, (_, _, radius, members) in enumerate(nodes):  # grows while it is read
+        if radius > reach / 2:
+            finer = max(radius / 2, reach / 2)
+            net = _net(gaps, members, finer)
+            inside = net[gaps[np.ix_(members, net)].argmin(1)]
+            for c in net:
+                held = members[inside == c]
+                if len(held) >= crowd:
+                    nodes.append((c, at, finer, held))
+    centres, parents, radii, _ = zip(*nodes)
+    return sample[list(centres)], np.array(parents), np.array(radii)
+
+
+def _assign(points: np.ndarray, centres: np.ndarray, parents: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The finest node that covers each point, the nearest of several, and the distances to all centres."""
     distances = _distances(points, centres)
-    usable = np.where(narrow & (distances > reach / 2 - _SLACK), np.inf, distances)
-    usable[:, narrow] -= 10  # a narrow cell takes whatever it covers
-    return usable.argmin(1), distances
+    usable = np.where((distances <= radii - _SLACK) | (parents < 0), distances, np.inf)
+    return (usable + 10 * radii).argmin(1), distances
 
 
-def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: int = 4096) -> DataFrame:
+def near_cells(centres: np.ndarray, parents: np.ndarray, radius: np.ndarray, reach: float) -> np.ndarray:
+    """For each pair of nodes whether vectors that stay with them can be within ``reach``.
+
+    ``radius`` covers the vectors that stay with a node, and is ``-inf`` if none
+    do.  They are a child of their own, numbered from the number of nodes on.
+    """
+    n = len(centres)
+    gaps = _distances(centres, centres)
+    wide = np.concatenate([radius, radius])
+    children = [[n + i] for i in range(n)]
+    for i in range(n - 1, -1, -1):
+        if parents[i] >= 0:
+            wide[parents[i]] = max(wide[parents[i]], gaps[parents[i], i] + wide[i])
+            children[parents[i]].append(i)
+    count = np.array([len(c) for c in children])
+    start, flat = np.cumsum(count) - count, np.concatenate(children)
+    found = np.zeros((n, n), bool)
+    roots = np.flatnonzero(parents < 0)
+    a, b = np.repeat(roots, len(roots)), np.tile(roots, len(roots))
+    while len(a):
+        near = gaps[a % n, b % n] - wide[a] - wide[b] <= reach + _SLACK
+        ended = (a >= n) & (b >= n)
+        found[a[near & ended] - n, b[near & ended] - n] = True
+        a, b = a[near & ~ended], b[near & ~ended]
+        swap = (a >= n) | ((b < n) & (wide[b] > wide[a]))
+        opened, b = np.where(swap, b, a), np.where(swap, a, b)
+        times = count[opened]
+        a = flat[np.repeat(start[opened] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        b = np.repeat(b, times)
+    return found | found.T
+
+
+def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: int = 4096, block: int = BLOCK) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row of ``embeddings``.
 
     Vectors link when their cosine, in double precision, is ``threshold`` or
     more.  ``component_id`` is the smallest vec_id reachable and ``kept`` marks
-    that vector.  Vectors that cannot be compared link with nothing.
+    that vector.  Vectors that cannot be compared link with nothing.  Repeated
+    rows link with each other; rows that share a vec_id must be copies.
     """
     reach = float(np.sqrt(2 - 2 * threshold))
     unit = F.transform("vector", lambda v: v / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))
@@ -84,30 +121,31 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: i
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                                  F.lit(True).alias("kept"))
     sample = stack(points.orderBy(F.xxhash64("point")).limit(most_sampled).toPandas()["unit"])
-    centres, narrow = cells_of(sample, -(-total // BLOCK), reach)
+    centres, parents, radii = grow_tree(sample, -(-total // block), reach)
+    narrow = radii <= reach / 2
 
     def place(batches):
         for rows in batches:
-            cells, distances = _assign(stack(rows["unit"]), centres, narrow, reach)
+            cells, distances = _assign(stack(rows["unit"]), centres, parents, radii)
             yield pd.DataFrame({"point": rows["point"], "copies": rows["copies"], "unit": rows["unit"], "cell": cells,
                                 "distance": distances[np.arange(len(rows)), cells]})
 
     placed = checkpoint(points.mapInPandas(place, "point long, copies long, unit array<double>, cell int, distance double"))
-    # One row per cell: at most ``most_sampled`` dense ones and one per BLOCK vectors.
+    # One row per node: a bounded number of crowded ones, and one root per block of vectors.
     cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.sum("copies").alias("copies"), F.max("distance").alias("radius"),
                                        F.min("point").alias("first")).toPandas()
     radius, parts = np.full(len(centres), -np.inf), np.zeros(len(centres), int)
-    radius[cells["cell"]], parts[cells["cell"]] = cells["radius"], -(-cells["n"] // BLOCK)
+    radius[cells["cell"]], parts[cells["cell"]] = cells["radius"], -(-cells["n"] // block)
     first_block = np.concatenate(([0], np.cumsum(parts)))
     sizes, firsts = dict(zip(cells["cell"], cells["copies"])), dict(zip(cells["cell"], cells["first"]))
-    centre_gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2) - radius[:, None] - radius[None]
+    near = near_cells(centres, parents, radius, reach)
 
     def visit(batches):
         """Sends each vector to the block pairs in which it may have a link."""
         for rows in batches:
             own = rows["cell"].to_numpy()
-            _, distances = _assign(stack(rows["unit"]), centres, narrow, reach)
-            meets = (distances - radius <= reach + _SLACK) & (centre_gaps[own] <= reach + _SLACK)
+            _, distances = _assign(stack(rows["unit"]), centres, parents, radii)
+            meets = (distances - radius <= reach + _SLACK) & near[own]
             meets[np.arange(len(rows)), own] = ~narrow[own]
             row, cell = np.nonzero(meets)
             times = parts[cell]
@@ -164,11 +202,12 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: i
     joined = (points.select("point", "copies").join(counts, "point", "left").join(groups, "point", "left")
               .select("point", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("root", "point").alias("root")))
     first = usable_vectors(embeddings).groupBy("vector").agg(F.min("vec_id").alias("point"))
-    members = usable_vectors(embeddings).join(first, "vector").select("vec_id", "point")
-    found = members.join(joined, "point").select(F.col("vec_id").alias("_id"), "n", "root")
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    # Rows without a vec_id take no part.
+    found = (rows.join(first, (rows.vector == first.vector) & rows.vec_id.isNotNull(), "left").select("vec_id", "point")
+             .join(joined, "point", "left"))
     root = F.coalesce("root", "vec_id")
-    return (embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).join(found, F.col("vec_id") == F.col("_id"), "left")
-            .select("vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), root.alias("component_id"), (root == F.col("vec_id")).alias("kept")))
+    return found.select("vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), root.alias("component_id"), (root == F.col("vec_id")).alias("kept"))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

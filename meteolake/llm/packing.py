@@ -50,7 +50,8 @@ class WordEncoder(dict):
         self.letters, self.most = _byte_letters(), most
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1] in ".," and piece[:-1].isalpha():
+        # Normalizing some letters, such as "İ", leaves a mark at their end that merges with what follows.
+        if piece[-1] in ".," and piece[:-1].isalpha() and piece[-2] < "ɐ" and piece[-2] != "İ":
             return self[piece[:-1]] + self[piece[-1]]
         elif piece.isalpha() and (word := piece.lower()).isalpha() and max(word) < "ɐ":
             if word != piece and word in self:

@@ -76,6 +76,13 @@ def test_packing_keeps_every_token(docs):
     assert max(sequences.values()) <= 2048 and len(sequences) <= -(-sum(sequences.values()) // 2048) + 1
 
 
+def test_words_with_marks_are_encoded_as_by_the_tokenizer():
+    encoder = packing.WordEncoder(packing.default_vocabulary())
+    for text in ("GELDİ. İYİ, İ. İstanbul.", "ǅ. ŉ, ẞ. É, é.", "क़. ड़, й. й,"):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
+
+
 def test_repeated_lines_go(docs):
     got = {r.doc_id: r for r in lines.without_repeated_lines(docs).collect()}
     assert len(got) == docs.count() and got[3].text is None and got[0].n_removed == 0 and got[1].text == ""
@@ -156,6 +163,25 @@ def test_vectors_equal_brute_force(spark):
     assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
 
 
+def test_duplicates_across_many_small_nodes(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1200, 6))
+    x[300:700] = x[:20].repeat(20, 0) + 0.15 * rng.normal(size=(400, 6))
+    x[700:900] = x[0]
+    x[1190:], ids = x[:10], [i % 1190 for i in range(1200)]  # ten rows occur twice
+    table = spark.createDataFrame([(i, [float(a) for a in v]) for i, v in zip(ids, x)], "vec_id long, embedding array<double>")
+    got = embedding_duplicates.link_vectors(table, most_sampled=400, block=50).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    group = np.array(ids)
+    for _ in range(40):
+        group = np.where(linked, group, 9999).min(1)
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == sorted(zip(ids, (linked.sum(1) - 1).tolist(), group.tolist()))
+    tree = embedding_duplicates.grow_tree(unit[:700], 20, 0.3)
+    inside = embedding_duplicates.near_cells(*tree[:2], np.full(len(tree[0]), 0.05), 0.3)
+    assert (tree[1] >= 0).any() and (inside == (embedding_duplicates._distances(tree[0], tree[0]) - 0.1 <= 0.3 + 1e-6)).all()
+
+
 def test_main_text_of_pages(spark):
     pages = [(1, "u", "<nav><a>Menu</a></nav><article><h1>A &amp; B</h1><p>One<b>two</b>\n three<p>four</article><footer>end</footer>"),
              (2, None, None), (3, "", ""), (4, "x", "<div class='ad'>Buy</div><main><p>Text <a href=x>link</a>.</p>")]
