@@ -74,7 +74,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     The mix has a row per piece of a document in a block: ``slot`` (its place
     in the mix), ``source_no, block, start`` (the document's place in its
-    source), ``first_word`` and ``words``.  The documents have ``doc_id, digest,
+    source), ``round`` (how often it was taken before), ``first_word`` and
+    ``words``.  The documents have ``doc_id, digest,
     source, size, source_no, source_size, target, start``.  A source's last
     block is cut so that its words sum to its target.  Blocks that the schedule
     has no slot for follow at its end.  Null texts and texts without words have
@@ -99,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
               .withColumn("block", F.explode(F.sequence(F.floor(F.col("from") / block_words),
                                                         F.floor((F.col("to") - 1) / block_words))))
               .withColumn("at", F.greatest("from", F.col("block") * block_words))
-              .select("source_no", "block", "start", (F.col("at") - F.col("from")).alias("first_word"),
+              .select("source_no", "block", "start", "round", (F.col("at") - F.col("from")).alias("first_word"),
                       (F.least("to", (F.col("block") + 1) * block_words) - F.col("at")).alias("words")))
     slots = _schedule(spark, sources)
     late = F.lit(1 << 60) + F.col("block")
@@ -108,32 +109,42 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
-    """Every document of :func:`mix_sources` with ``taken``, the words the mix takes of it."""
+    """Every document of :func:`mix_sources` with ``taken``, the words the mix takes of it, and ``slots``.
+
+    ``slots`` are the places in the mix where each taking of the document
+    begins, in order; null if it isn't taken.
+    """
     mix, placed = mix_sources(docs, **options)
-    taken = mix.groupBy("source_no", "start").agg(F.sum("words").alias("taken")).withColumn("_some", F.lit(True))
+    taken = (mix.groupBy("source_no", "start", "round").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+             .groupBy("source_no", "start").agg(F.sum("words").alias("taken"), F.array_sort(F.collect_list("slot")).alias("slots"))
+             .withColumn("_some", F.lit(True)))
     return (placed.withColumn("_some", F.col("size") > 0).join(taken, ["source_no", "start", "_some"], "left")
             .withColumn("taken", F.coalesce("taken", F.lit(0))))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents as the mix takes them, with the columns of ``documents``.
+    """The documents in the order in which the mix takes them, with the columns of ``documents``.
 
-    A document taken twice comes twice.  The one document of a source where its
-    target ends keeps only the words taken.  Rows that agree in doc_id and text
-    share what is taken of them evenly.
+    Any stretch holds the sources near their target shares.  A document taken
+    twice comes twice.  The one document of a source where its target ends keeps
+    only the words taken.  Rows that agree in doc_id and text share what is taken
+    of them evenly.  Null and empty texts are never taken.
     """
     share = F.floor(F.sum("taken") / F.count("*"))
-    takes = (words_taken(docs, **options).groupBy("doc_id", "digest").agg(F.first("size").alias("_size"), share.alias("_taken"))
+    takes = (words_taken(docs, **options).groupBy("doc_id", "digest")
+             .agg(F.first("size").alias("_size"), share.alias("_taken"), F.max("slots").alias("_slots"))
              .where("_taken > 0").withColumnsRenamed({"doc_id": "_id", "digest": "_digest"}))
     left = F.col("_taken") - F.col("_round") * F.col("_size")
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"))
     cut = F.array_join(F.slice(words, 1, F.greatest(left, F.lit(1)).cast("int")), " ")
-    rows = (docs.join(takes, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_digest")))
+    rows = (docs.select(*DOCUMENT_COLUMNS).join(takes, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_digest")))
             .withColumn("_round", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("_taken") / F.col("_size")) - 1).cast("int"))))
             .withColumn("text", F.when(left >= F.col("_size"), F.col("text")).otherwise(cut)))
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    slot = F.coalesce(F.get("_slots", F.col("_round")), F.element_at("_slots", -1))
+    return rows.withColumn("n_chars", F.length("text").cast("long")).orderBy(slot, "doc_id").select(*DOCUMENT_COLUMNS)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents mixed at weights 5, 2, 1 in turn to 150% of their words, with the words taken of each."""
-    return words_taken(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """All documents mixed at weights 5, 2, 1 in turn to 150% of their words, with the words taken of each and its first slot."""
+    return words_taken(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken",
+                                                                          F.get("slots", F.lit(0)).alias("first_slot"))

@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
-Voters are lexicons and patterns: a built-in list of insults, word beginnings
-that stand out in labelled toxic texts, and two patterns of writing.  A
+Voters are lexicons and patterns: lists of insults in four languages, word
+beginnings that stand out in labelled toxic texts, and two patterns of writing.  A
 generative model of two hidden classes estimates from the votes on all documents
 how often each voter fires in either class, and how far voters repeat each other.
 Its posteriors are the labels on which a linear classifier of the voters' counts
@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 from meteolake.llm.tables import DOCUMENT_COLUMNS, read_table
 from meteolake.session import checkpoint
 
-# English insults that seldom occur in civil text.
-INSULTS = ["idiot", "moron", "stupid", "pathetic", "disgusting", "worthless", "scum", "trash", "loser", "clown"]
+# Beginnings of common insults that seldom occur in civil text, by language.
+INSULTS = {
+    "en": ["asshole", "bastard", "clown", "coward", "creep", "degenerate", "disgusting", "dumb", "filth", "freak", "idiot", "imbecile",
+           "jerk", "loser", "moron", "parasite", "pathetic", "scum", "stupid", "subhuman", "trash", "vermin", "worthless"],
+    "de": ["abschaum", "arschloch", "bastard", "dummkopf", "dreckig", "idiot", "schwachkopf", "trottel", "versager", "widerlich"],
+    "es": ["asqueros", "basura", "cabrón", "escoria", "estúpid", "gilipollas", "idiota", "imbécil", "inútil", "patétic"],
+    "fr": ["abruti", "connard", "crétin", "débile", "dégueulasse", "idiot", "imbécile", "minable", "ordure", "salaud"],
+}
 # Writing that voters look for: shouting, and letters of a word masked by stars.
 PATTERNS = [re.compile(r"\b[^\W\d_a-z]{3,}(?: [^\W\d_a-z]{3,}){2}"), re.compile(r"[a-z]\*+[a-z]")]
-INSULT_VOTERS, LEARNED_VOTERS = 3, 7
+INSULT_VOTERS, LEARNED_VOTERS = len(INSULTS), 7
 VOTERS = INSULT_VOTERS + LEARNED_VOTERS + len(PATTERNS)
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(4, 10)
@@ -37,11 +43,12 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def learn_beginnings(labelled: DataFrame, most: int = 500) -> list[str]:
+def learn_beginnings(labelled: DataFrame) -> list[str]:
     """Word beginnings that stand out in the toxic ones of ``labelled`` (``text, toxic``), strongest first.
 
     A beginning must be so much more frequent there that chance would seldom
-    produce one such among all candidates, by a likelihood ratio test.
+    produce one such among all candidates, by a likelihood ratio test.  Their
+    number is bounded by the number of labelled texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,13 +72,14 @@ def learn_beginnings(labelled: DataFrame, most: int = 500) -> list[str]:
     share = F.col("toxic") / n
     gain = F.col("toxic") * F.log(share / rate) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0)
     least = float(np.log(20 * max(1, candidates.count())))
-    found = candidates.where((share > 0.9) & (gain > least)).orderBy(gain.desc(), "beginning").limit(most)
+    found = candidates.where((share > 0.9) & (gain > least)).orderBy(gain.desc(), "beginning")
     return [r.beginning for r in found.select("beginning").collect()]
 
 
 def count_votes(docs: DataFrame, beginnings: list[str]) -> DataFrame:
     """``doc_id, counts``: how often each voter's words or pattern occur in the whole text."""
-    voters = {f" {w}": i % INSULT_VOTERS for i, w in enumerate(INSULTS)}
+    # A word of several languages votes for the first.
+    voters = {f" {w}": i for i, words in reversed(list(enumerate(INSULTS.values()))) for w in words}
     for i, w in enumerate(b for b in beginnings if f" {b}" not in voters):
         voters[f" {w}"] = INSULT_VOTERS + i % LEARNED_VOTERS
 
@@ -86,7 +94,7 @@ def count_votes(docs: DataFrame, beginnings: list[str]) -> DataFrame:
             counts = np.zeros((batch.num_rows, VOTERS), np.int32)
             for row, text in zip(counts, batch.column(1)):
                 text = text.as_py() or ""
-                for _, voter in automaton.iter(" " + text.lower().replace("\n", " ")):
+                for _, voter in automaton.iter(" " + " ".join(_WORD.findall(text.lower()))):
                     row[voter] += 1
                 for i, pattern in enumerate(PATTERNS):
                     row[i - len(PATTERNS)] = sum(1 for _ in pattern.finditer(text))
@@ -148,6 +156,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_0
     chosen = (labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id")))
               .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("_id"), "toxic").limit(most_labelled))
+    docs = docs.select("doc_id", "text")
     labelled = docs.join(chosen, F.col("doc_id") == F.col("_id")).select(F.col("text").cast("string").alias("text"), "toxic")
     counts = checkpoint(count_votes(docs, learn_beginnings(labelled)))
     # A voter fires or not: 2 ** VOTERS patterns at most reach the driver, whatever the input.
@@ -166,7 +175,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_0
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that :func:`score_toxicity` doesn't call toxic."""
+    """The documents that :func:`score_toxicity` doesn't call toxic; null and empty texts and repeated rows are kept."""
     toxic = score_toxicity(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_id")).distinct()
     return docs.select(*DOCUMENT_COLUMNS).join(toxic, F.col("doc_id") == F.col("_id"), "left_anti")
 

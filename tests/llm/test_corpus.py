@@ -61,6 +61,22 @@ def test_mix_meets_targets(docs):
         sum(r.taken for r in got), abs=5)
 
 
+def test_any_stretch_of_the_mix_holds_the_target_shares(spark):
+    rows = [(i, prose(i, 100), None, "abc"[i % 3], 0, None) for i in range(600)]
+    mixed = [r.source for r in mixing.mixed_documents(spark.createDataFrame(rows, DOCS), block_words=100).collect()]
+    whole = {s: mixed.count(s) / len(mixed) for s in "abc"}
+    assert whole["a"] > 2 * whole["c"]
+    for at in range(0, len(mixed) - 100, 100):
+        assert all(abs(mixed[at:at + 100].count(s) / 100 - whole[s]) < 0.08 for s in "abc"), at
+
+
+def test_insults_count_next_to_punctuation(spark):
+    # Short made-up insults.
+    texts = ['"idiot"', "(idiot)", "a\tidiot!", "Versager", "un crétin", "video"]
+    found = toxicity.count_votes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), []).collect()
+    assert [sum(r.counts) for r in sorted(found)] == [1, 1, 1, 1, 1, 0]
+
+
 def test_packing_keeps_every_token(docs):
     got = packing.pack_documents(docs).collect()
     encoder = packing.WordEncoder(packing.default_vocabulary())
