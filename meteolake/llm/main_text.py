@@ -1,26 +1,27 @@
 """Main text of web pages by a tree-structured graphical model.
 
-Every element of a page is a node that is either part of the main text or not.
-Its tag, the words in its class, id and role, and how much of its text is links
-are evidence; potentials between parent and child let that evidence spread.
+Every element of a page is a node with one of three states: it is part of the main
+text, part of something else such as a menu, or a frame that holds both.
+Its tag, the words in its class, id and role, the length of its text, its last
+character and how much of it is links are evidence; potentials between parent and
+child let that evidence spread.
 Messages go from the leaves up and from the root down, which gives the exact
-marginal of every node.  All probabilities are counted on labelled pages.
+marginal of every node.  All probabilities are counted on labelled
+pages.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.llm.page_examples import example_pages
 from meteolake.llm.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -54,6 +55,7 @@ class Page:
         self.parents, self.tags, self.names, self.labels = [-1], ["#page"], [()], [None]
         self.texts: list[tuple[int, int, str]] = []   # element, block, text
         self._open, self._block, at = [0], 0, 0
+        self._tags = Counter()  # how many elements of each tag are open
         while at < len(source):
             found = _TOKEN.search(source, at)
             self._text(source[at:found.start() if found else len(source)])
@@ -69,6 +71,8 @@ class Page:
                     if tag in ("script", "style", "textarea", "title"):
                         end = re.compile(f"</{tag}", re.I).search(source, at)
                         at = end.start() if end else len(source)
+        if "body" not in self.tags:
+            self.tags[0] = "body"
 
     def _text(self, text: str) -> None:
         if text:
@@ -76,14 +80,20 @@ class Page:
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Closes the innermost open element of ``tags``, unless one of ``within`` is nearer."""
+        if not any(self._tags[tag] for tag in tags):
+            return
         for i in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[i]]
             if tag in tags:
-                del self._open[i:]
+                self._cut(i)
                 return
             if tag in within:
                 return
 
+    def _cut(self, i: int) -> None:
+        self._tags.subtract(self.tags[node] for node in self._open[i:])
+        del self._open[i:]
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
             self._block += 1
@@ -99,75 +109,120 @@ class Page:
         self.names.append(tuple({_MEANING.get(p, p) for n in ("class", "id", "role") for p in _PART.findall(given.get(n, "").lower())}))
         self.labels.append(given.get("data-label"))
         self._open.append(len(self.tags) - 1)
+        self._tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         if tag not in INLINE:
             self._block += 1
-        for i in range(len(self._open) - 1, 0, -1):
+        for i in range(len(self._open) - 1, 0, -1) if self._tags[tag] else ():
             if self.tags[self._open[i]] == tag:
-                del self._open[i:]
+                self._cut(i)
                 return
 
     def evidence(self) -> list[list[str]]:
-        """What is seen of each element: its tag, the words that name it, and its share of linked text.
+        """What is seen of each element: its tag, the words that name it, its text's length and end, and its share of linked text.
 
-        Inline elements belong to the text around them, so their tags tell nothing.
+        Inline elements belong to the text around them, so only names tell of them.
         """
-        size, linked = [0] * len(self.tags), [0] * len(self.tags)
+        n = len(self.tags)
+        size, linked, own, last = [0] * n, [0] * n, [0] * n, [""] * n
         for node, _, text in self.texts:
-            size[node] += len(text.strip())
-        for node in range(len(self.tags) - 1, 0, -1):
+            text = text.strip()
+            size[node] += len(text)
+            while self.tags[node] in INLINE:
+                node = self.parents[node]
+            if text:
+                own[node] += len(text)
+                last[node] = text[-1]
+        for node in range(n - 1, 0, -1):
             if self.tags[node] == "a":
                 linked[node] = size[node]
             size[self.parents[node]] += size[node]
             linked[self.parents[node]] += linked[node]
-        return [[*(f"name {n}" for n in names), *([] if t in INLINE else [f"tag {t}", *(["linked"] if 2 * k > s else [])])]
-                for t, names, s, k in zip(self.tags, self.names, size, linked)]
+        seen = []
+        for node, tag in enumerate(self.tags):
+            found = [f"name {name}" for name in self.names[node]]
+            if tag not in INLINE:
+                found.append(f"tag {tag}")
+                if 2 * linked[node] > size[node]:
+                    found.append("linked")
+                if own[node] >= 80:
+                    found.append("long")
+                elif own[node]:
+                    found.append(f"short, {'a sentence' if last[node] in '.!?…:' else 'no sentence'}")
+            seen.append(found)
+        return seen
+
+
+FRAME, MAIN, OTHER = range(3)
+STATES = {"main": MAIN, "other": OTHER}
+
+
+def states_of(page: Page) -> list[int]:
+    """The state of each element of a labelled page."""
+    states = [FRAME]
+    for label, parent in zip(page.labels[1:], page.parents[1:]):
+        states.append(STATES[label] if label else states[parent])
+    return states
 
 
 class ContentModel:
-    """Two-state tree model; ``Counter`` tables are indexed by whether a node is main text."""
+    """The tree model, with probabilities counted on labelled pages."""
 
     def __init__(self, pages: Iterable[str]):
         seen, nodes, children = defaultdict(Counter), Counter(), Counter()
         for source in pages:
             page = Page(source)
-            states = [False]
-            for node in range(1, len(page.tags)):
-                own = page.labels[node]
-                states.append(own == "main" if own else states[page.parents[node]])
-                children[states[page.parents[node]], states[node]] += 1
+            states = states_of(page)
+            nodes.update(states)
+            children.update((states[p], c) for p, c in zip(page.parents[1:], states[1:]))
             for state, evidence in zip(states, page.evidence()):
-                nodes[state] += 1
                 seen[state].update(evidence)
-        #: log P(evidence | main) - log P(evidence | other)
-        self.weights = {e: math.log((seen[True][e] + 0.3) / (nodes[True] + 1)) - math.log((seen[False][e] + 0.3) / (nodes[False] + 1))
-                        for e in {*seen[True], *seen[False]}}
-        self.spread = {(p, c): (children[p, c] + 1) / (children[p, True] + children[p, False] + 2) for p in (False, True) for c in (False, True)}
-
-    def marginals(self, page: Page) -> list[float]:
-        """Probability of each element to be main text."""
-        own = [math.exp(max(-30.0, min(30.0, sum(self.weights.get(e, 0.0) for e in seen)))) for seen in page.evidence()]
+        #: P(evidence | state) of each piece of evidence
+        self.weights = {e: [(seen[s][e] + 0.3) / (nodes[s] + 1) for s in range(3)] for e in set().union(*seen.values())}
+        #: P(state of a child | state of its parent)
+        self.spread = [[(children[p, c] + 0.1) / (sum(children[p, x] for x in range(3)) + 0.3) for c in range(3)] for p in range(3)]
+
+    def evidence_of(self, page: Page) -> list[list[float]]:
+        """The probability of what is seen of each element under each state, up to a factor."""
+        own = []
+        for seen in page.evidence():
+            x = y = z = 1.0
+            for e in seen:
+                if e in self.weights:
+                    a, b, c = self.weights[e]
+                    most = max(a, b, c)
+                    x, y, z = x * a / most, y * b / most, z * c / most
+            own.append([x + 1e-12, y + 1e-12, z + 1e-12])
+        return own
+
+    def marginals(self, page: Page) -> list[list[float]]:
+        """Probabilities of the states of each element."""
         # Unnamed inline elements are part of the text around them and share its state.
         joined = [t in INLINE and not names for t, names in zip(page.tags, page.names)]
-        oo, om, mo, mm = (self.spread[k] for k in ((False, False), (False, True), (True, False), (True, True)))
-        n = len(own)
-        # Upward: ``up`` is the odds of a node's subtree, ``sent`` its message to the parent as a ratio.
-        up, sent = own[:], [1.0] * n
+        (aa, ab, ac), (ba, bb, bc), (ca, cb, cc) = self.spread
+        parents, n = page.parents, len(page.tags)
+        # Upward: ``up`` collects an element's evidence and its children's messages, ``sent`` is its own message.
+        up, sent = self.evidence_of(page), [[1.0] * 3] * n
         for node in range(n - 1, 0, -1):
-            sent[node] = up[node] if joined[node] else (mo + mm * up[node]) / (oo + om * up[node])
-            parent = page.parents[node]
-            up[parent] = min(1e200, max(1e-200, up[parent] * sent[node]))
-        # Downward: the parent's odds without this child's own message, passed through the potentials.
-        odds = up[:]
-        odds[0] *= 1e-3  # the page itself holds the main text but is not part of it
+            x, y, z = up[node]
+            sent[node] = x, y, z = (x, y, z) if joined[node] else (aa * x + ab * y + ac * z, ba * x + bb * y + bc * z, ca * x + cb * y + cc * z)
+            parent = up[parents[node]]
+            x, y, z = parent[0] * x, parent[1] * y, parent[2] * z
+            most = max(x, y, z)
+            parent[:] = x / most + 1e-200, y / most + 1e-200, z / most + 1e-200
+        # Downward: what the parent believes without this child's message, passed through the potentials.
+        belief = up
         for node in range(1, n):
-            if joined[node]:
-                odds[node] = odds[page.parents[node]]
-                continue
-            rest = min(1e200, max(1e-200, odds[page.parents[node]] / sent[node]))
-            odds[node] = min(1e200, max(1e-200, up[node] * (om + mm * rest) / (oo + mo * rest)))
-        return [o / (1 + o) for o in odds]
+            x, y, z = belief[parents[node]]
+            if not joined[node]:
+                x, y, z = (b / s for b, s in zip((x, y, z), sent[node]))
+                x, y, z = (b * u for b, u in zip((aa * x + ba * y + ca * z, ab * x + bb * y + cb * z, ac * x + bc * y + cc * z), up[node]))
+            total = x + y + z
+            belief[node] = [x / total, y / total, z / total]
+        total = sum(belief[0])
+        belief[0] = [b / total for b in belief[0]]
+        return belief
 
     def main_text(self, source: str) -> str:
         """Text of the elements that are more likely main text than not, blocks joined by a space."""
@@ -178,32 +233,21 @@ class ContentModel:
             unseen[node] = unseen[page.parents[node]] or page.tags[node] in UNSEEN
         blocks: dict[int, list[str]] = {}
         for node, block, text in page.texts:
-            if likely[node] > 0.5 and not unseen[node]:
+            if likely[node][MAIN] > 0.5 and not unseen[node]:
                 blocks.setdefault(block, []).append(text)
         return " ".join(t for parts in blocks.values() if (t := " ".join("".join(parts).split())))
 
 
-def labelled_pages() -> list[str]:
-    """Pages written for training; ``data-label`` says which elements are main text."""
-    return files(__package__).joinpath("labelled_pages.html").read_text("utf-8").split("<!-- next page -->")
-
-
-@lru_cache(1)
-def _model(pages: tuple[str, ...]) -> ContentModel:
-    return ContentModel(pages)
-
-
 def extract_main_text(pages: DataFrame, training: Iterable[str] | None = None) -> DataFrame:
     """``page_id, url, text, n_chars``: the main text of every page's whole html.
 
-    ``training`` are labelled pages like those of :func:`labelled_pages`.  Null
+    ``training`` are labelled pages like those of :func:`example_pages`.  Null
     and empty pages, and pages without main text, have an empty text.  Broken
     markup is read as far as it goes.
     """
-    examples = tuple(training or labelled_pages())
+    model = ContentModel(training or example_pages())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(examples)
         for batch in batches:
             texts = [model.main_text(h.as_py() or "") for h in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
