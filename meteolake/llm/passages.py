@@ -12,6 +12,7 @@ first place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from os.path import commonprefix
 
 import numpy as np
@@ -26,7 +27,7 @@ from meteolake.session import checkpoint
 _GEAR = np.random.default_rng(20_240_229).integers(0, 1 << 32, 256, dtype=np.uint32)
 _WINDOW = 32
 _AROUND = 32  # a cut is the least hash of so many bytes on either side
-_REACH = 512  # bytes a passage can grow at either end; chunks are hardly ever as long
+_REACH = 512  # bytes compared at once where a passage grows; chunks are hardly ever as long
 
 
 def chunk_ends(data: bytes, mean_bits: int, least: int) -> np.ndarray:
@@ -90,21 +91,22 @@ def _runs(parts: DataFrame, *more: Column) -> DataFrame:
                  F.max("n_copies").alias("n_copies"), *more).drop("_run"))
 
 
-def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``doc_id, at, left, right``: the bytes on both sides of each of ``places`` (``doc_id, at``)."""
+def _beside(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, at, back, bytes``: the text before (``back``) or after each of ``places`` (``doc_id, at, back``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 doc_id, text, places = (c[i].as_py() for c in batch.columns)
                 data = text.encode("utf-8", "replace")
+                at, back = [p["at"] for p in places], [p["back"] for p in places]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id] * len(places), pa.int64()), pa.array(places, pa.int32()),
-                     pa.array([data[max(0, p - _REACH):p] for p in places], pa.binary()),
-                     pa.array([data[p:p + _REACH] for p in places], pa.binary())], ["doc_id", "at", "left", "right"])
+                    [pa.array([doc_id] * len(places), pa.int64()), pa.array(at, pa.int32()), pa.array(back),
+                     pa.array([data[max(0, p - _REACH):p] if b else data[p:p + _REACH] for p, b in zip(at, back)], pa.binary())],
+                    ["doc_id", "at", "back", "bytes"])
 
-    wanted = places.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("at", "back")).alias("places"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
-    return texts.join(wanted, "doc_id").mapInArrow(run, "doc_id long, at int, left binary, right binary")
+    return texts.join(wanted, "doc_id").mapInArrow(run, "doc_id long, at int, back boolean, bytes binary")
 
 
 def _shared(own: bytes, first: bytes, backwards: bool) -> int:
@@ -120,20 +122,37 @@ def _shared(own: bytes, first: bytes, backwards: bool) -> int:
     return n
 
 
+def _compared(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``more``, the length of what ``own`` and ``first`` share, in their place."""
+    kept = [c for c in pairs.columns if c not in ("own", "first")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            more = map(_shared, *(batch[c].to_pylist() for c in ("own", "first", "back")))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(more, pa.int32())], [*kept, "more"])
+
+    return pairs.mapInArrow(run, ", ".join(f"{c} {pairs.schema[c].dataType.simpleString()}" for c in kept) + ", more int")
+
+
 def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``runs`` with ``start`` and ``end`` moved outwards over the bytes that equal those around the first place."""
-    ends = checkpoint(runs.select("*", F.explode(F.array(
-        F.struct(F.lit(True).alias("back"), F.col("start").alias("at"), F.col("head.doc_id").alias("doc2"), F.col("head.start").alias("at2")),
-        F.struct(F.lit(False).alias("back"), F.col("end").alias("at"), F.col("tail.doc_id").alias("doc2"), F.col("tail.end").alias("at2"))
-    )).alias("e")).select("doc_id", "start", "end", "first_doc_id", "n_copies", "e.*"))
-    around = checkpoint(_surroundings(docs, ends.select("doc_id", "at").unionByName(ends.select(F.col("doc2").alias("doc_id"), F.col("at2").alias("at")))))
-    side = F.when(F.col("back"), F.col("left")).otherwise(F.col("right"))
-    both = ends.join(around, ["doc_id", "at"]).withColumn("own", side).drop("left", "right")
-    both = both.join(around.withColumnsRenamed({"doc_id": "doc2", "at": "at2"}), ["doc2", "at2"]).withColumn("first", side)
-    more = F.udf(_shared, "int")("own", "first", "back")
-    return (both.select("doc_id", "start", "end", "first_doc_id", "n_copies", "back", more.alias("more"))
-            .select("doc_id", F.when(F.col("back"), F.col("start") - F.col("more")).otherwise(F.col("start")).alias("start"),
-                    F.when(F.col("back"), F.col("end")).otherwise(F.col("end") + F.col("more")).alias("end"), "first_doc_id", "n_copies"))
+    side = lambda back, at, first, at2: F.struct(F.lit(back).alias("back"), F.col(at).alias("at"), F.col(f"{first}.doc_id").alias("doc2"),
+                                                 F.col(at2).alias("at2"))
+    ends = checkpoint(runs.select("*", F.explode(F.array(side(True, "start", "head", "head.start"), side(False, "end", "tail", "tail.end"))).alias("e"))
+                      .select("doc_id", "start", "end", "first_doc_id", "n_copies", "e.*"))
+    grown = []
+    while True:
+        beside = checkpoint(_beside(docs, ends.select("doc_id", "at", "back").unionByName(
+            ends.select(F.col("doc2").alias("doc_id"), F.col("at2").alias("at"), "back"))))
+        both = (ends.join(beside.withColumnRenamed("bytes", "own"), ["doc_id", "at", "back"])
+                .join(beside.withColumnsRenamed({"doc_id": "doc2", "at": "at2", "bytes": "first"}), ["doc2", "at2", "back"]))
+        step = F.when(F.col("back"), -F.col("more")).otherwise(F.col("more"))
+        moved = checkpoint(_compared(both).withColumn("at", F.col("at") + step).withColumn("at2", F.col("at2") + step))
+        grown.append(moved.select("doc_id", F.least("start", "at").alias("start"), F.greatest("end", "at").alias("end"), "first_doc_id", "n_copies"))
+        # A character can be cut where the bytes end.
+        ends = moved.where(F.col("more") > _REACH - 4).drop("more")
+        if ends.isEmpty():
+            return reduce(DataFrame.unionByName, grown)
 
 
 def find_repeated_passages(docs: DataFrame, mean_bits: int = 5, least: int = 16, least_passage: int = 120) -> DataFrame:
@@ -141,8 +160,9 @@ def find_repeated_passages(docs: DataFrame, mean_bits: int = 5, least: int = 16,
 
     The first place of a chunk, by doc_id and offset, keeps it; every other one
     counts as repeated.  Runs of repeated chunks, grown over the equal bytes at
-    their ends, of at least ``least_passage`` bytes are returned, with the smallest doc_id that keeps part of them and the
-    largest number of places of a chunk in them.  Offsets are UTF-8 bytes of the
+    their ends, of at least ``least_passage`` bytes are returned, with the smallest
+    doc_id that keeps part of them and the largest number of places of a chunk in
+    them.  Offsets are UTF-8 bytes of the
     text.  Null and empty texts have no passages; rows with a null doc_id are
     left out.
     """

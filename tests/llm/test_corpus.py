@@ -105,6 +105,22 @@ def test_repeated_lines_go(docs):
     assert all(got[i].n_removed == (i > 9) for i in range(9, 39))
 
 
+def test_texts_that_share_a_doc_id_keep_their_own_lines(spark):
+    a, b, c = (prose(i, 12) for i in (301, 302, 303))
+    rows = [(1, a, None, None, 0, None), (2, f"{b}\n{c}", None, None, 0, None), (2, f"{a}\n{b}", None, None, 0, None)]
+    got = {r.text for r in lines.without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {a, f"{b}\n{c}", ""}
+
+
+def test_long_passages_grow_until_their_bytes_differ(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_REACH", 8)
+    shared = prose(44, 60) + " é漢字 " + prose(45, 60)
+    rows = [(i, f"{prose(600 + i, 30)} #{i} {shared} #{i} {prose(700 + i, 30)}") for i in range(3)]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {i: t.encode() for i, t in rows}
+    assert sorted((r.doc_id, texts[r.doc_id][r.start:r.end].decode()) for r in found) == [(i, f" {shared} #") for i in (1, 2)]
+
+
 def test_lines_with_one_other_word_go(spark):
     texts = [prose(i, n) for n in (8, 15, 30, 80, 140) for i in range(1000 * n, 1000 * n + 20)]
     changed = [" ".join(w if i != len(t.split()) // 3 else "zorkel" for i, w in enumerate(t.split())) for t in texts]
