@@ -27,7 +27,7 @@ from meteolake.session import checkpoint
 _GEAR = np.random.default_rng(20_240_229).integers(0, 1 << 32, 256, dtype=np.uint32)
 _WINDOW = 32
 _AROUND = 32  # a cut is the least hash of so many bytes on either side
-_REACH = 512  # bytes compared at once where a passage grows; chunks are hardly ever as long
+_REACH = 512  # bytes compared first where a passage grows; chunks are hardly ever as long
 
 
 def chunk_ends(data: bytes, mean_bits: int, least: int) -> np.ndarray:
@@ -91,8 +91,8 @@ def _runs(parts: DataFrame, *more: Column) -> DataFrame:
                  F.max("n_copies").alias("n_copies"), *more).drop("_run"))
 
 
-def _beside(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``doc_id, at, back, bytes``: the text before (``back``) or after each of ``places`` (``doc_id, at, back``)."""
+def _beside(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """``doc_id, at, back, bytes``: up to ``reach`` bytes before (``back``) or after each of ``places`` (``doc_id, at, back``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -101,7 +101,7 @@ def _beside(docs: DataFrame, places: DataFrame) -> DataFrame:
                 at, back = [p["at"] for p in places], [p["back"] for p in places]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc_id] * len(places), pa.int64()), pa.array(at, pa.int32()), pa.array(back),
-                     pa.array([data[max(0, p - _REACH):p] if b else data[p:p + _REACH] for p, b in zip(at, back)], pa.binary())],
+                     pa.array([data[max(0, p - reach):p] if b else data[p:p + reach] for p, b in zip(at, back)], pa.binary())],
                     ["doc_id", "at", "back", "bytes"])
 
     wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("at", "back")).alias("places"))
@@ -140,19 +140,20 @@ def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
                                                  F.col(at2).alias("at2"))
     ends = checkpoint(runs.select("*", F.explode(F.array(side(True, "start", "head", "head.start"), side(False, "end", "tail", "tail.end"))).alias("e"))
                       .select("doc_id", "start", "end", "first_doc_id", "n_copies", "e.*"))
-    grown = []
+    grown, reach = [], _REACH
     while True:
         beside = checkpoint(_beside(docs, ends.select("doc_id", "at", "back").unionByName(
-            ends.select(F.col("doc2").alias("doc_id"), F.col("at2").alias("at"), "back"))))
+            ends.select(F.col("doc2").alias("doc_id"), F.col("at2").alias("at"), "back")), reach))
         both = (ends.join(beside.withColumnRenamed("bytes", "own"), ["doc_id", "at", "back"])
                 .join(beside.withColumnsRenamed({"doc_id": "doc2", "at": "at2", "bytes": "first"}), ["doc2", "at2", "back"]))
         step = F.when(F.col("back"), -F.col("more")).otherwise(F.col("more"))
         moved = checkpoint(_compared(both).withColumn("at", F.col("at") + step).withColumn("at2", F.col("at2") + step))
         grown.append(moved.select("doc_id", F.least("start", "at").alias("start"), F.greatest("end", "at").alias("end"), "first_doc_id", "n_copies"))
-        # A character can be cut where the bytes end.
-        ends = moved.where(F.col("more") > _REACH - 4).drop("more")
+        # A character can be cut where the bytes end.  The few ends that go on, in long periodic texts, take longer steps.
+        ends = moved.where(F.col("more") > reach - 4).drop("more")
         if ends.isEmpty():
             return reduce(DataFrame.unionByName, grown)
+        reach *= 16
 
 
 def find_repeated_passages(docs: DataFrame, mean_bits: int = 5, least: int = 16, least_passage: int = 120) -> DataFrame:
