@@ -28,6 +28,7 @@ _GEAR = np.random.default_rng(20_240_229).integers(0, 1 << 32, 256, dtype=np.uin
 _WINDOW = 32
 _AROUND = 32  # a cut is the least hash of so many bytes on either side
 _REACH = 512  # bytes compared first where a passage grows; chunks are hardly ever as long
+_FEW = 50_000  # passage ends, of some 30 bytes each, that are broadcast
 
 
 def chunk_ends(data: bytes, mean_bits: int, least: int) -> np.ndarray:
@@ -91,8 +92,11 @@ def _runs(parts: DataFrame, *more: Column) -> DataFrame:
                  F.max("n_copies").alias("n_copies"), *more).drop("_run"))
 
 
-def _beside(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """``doc_id, at, back, bytes``: up to ``reach`` bytes before (``back``) or after each of ``places`` (``doc_id, at, back``)."""
+def _beside(docs: DataFrame, places: DataFrame, reach: int, few: bool) -> DataFrame:
+    """``doc_id, at, back, bytes``: up to ``reach`` bytes before (``back``) or after each of ``places`` (``doc_id, at, back``).
+
+    ``few`` places are sent to the texts, which then need no shuffle.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -105,6 +109,8 @@ def _beside(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
                     ["doc_id", "at", "back", "bytes"])
 
     wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("at", "back")).alias("places"))
+    if few:
+        wanted = F.broadcast(wanted)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     return texts.join(wanted, "doc_id").mapInArrow(run, "doc_id long, at int, back boolean, bytes binary")
 
@@ -140,10 +146,10 @@ def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
                                                  F.col(at2).alias("at2"))
     ends = checkpoint(runs.select("*", F.explode(F.array(side(True, "start", "head", "head.start"), side(False, "end", "tail", "tail.end"))).alias("e"))
                       .select("doc_id", "start", "end", "first_doc_id", "n_copies", "e.*"))
-    grown, reach = [], _REACH
+    grown, reach, few = [], _REACH, ends.count() <= _FEW
     while True:
         beside = checkpoint(_beside(docs, ends.select("doc_id", "at", "back").unionByName(
-            ends.select(F.col("doc2").alias("doc_id"), F.col("at2").alias("at"), "back")), reach))
+            ends.select(F.col("doc2").alias("doc_id"), F.col("at2").alias("at"), "back")), reach, few))
         both = (ends.join(beside.withColumnRenamed("bytes", "own"), ["doc_id", "at", "back"])
                 .join(beside.withColumnsRenamed({"doc_id": "doc2", "at": "at2", "bytes": "first"}), ["doc2", "at2", "back"]))
         step = F.when(F.col("back"), -F.col("more")).otherwise(F.col("more"))
@@ -151,9 +157,10 @@ def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
         grown.append(moved.select("doc_id", F.least("start", "at").alias("start"), F.greatest("end", "at").alias("end"), "first_doc_id", "n_copies"))
         # A character can be cut where the bytes end.  The few ends that go on, in long periodic texts, take longer steps.
         ends = moved.where(F.col("more") > reach - 4).drop("more")
-        if ends.isEmpty():
+        left = ends.count()
+        if not left:
             return reduce(DataFrame.unionByName, grown)
-        reach *= 16
+        reach, few = 16 * reach, left <= _FEW
 
 
 def find_repeated_passages(docs: DataFrame, mean_bits: int = 5, least: int = 16, least_passage: int = 120) -> DataFrame:
