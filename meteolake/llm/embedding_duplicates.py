@@ -22,8 +22,9 @@ from meteolake.llm.vectors import stack, usable_vectors
 from meteolake.operators.components import connected_components
 from meteolake.session import checkpoint
 
-BLOCK = 4096  # vectors compared with as many others in one task
 _SLACK = 1e-6
+_SENT = 1 << 15  # vectors handed on at once
+_COMPARED = 1 << 23  # pairs compared at once
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -103,7 +104,16 @@ def near_cells(centres: np.ndarray, parents: np.ndarray, radius: np.ndarray, rea
     return found | found.T
 
 
-def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: int = 4096, block: int = BLOCK) -> DataFrame:
+def block_size(total: int) -> int:
+    """How many vectors are compared with as many others in one task.
+
+    Without clusters each vector is sent to every block, so blocks grow with the
+    table and their number stays small, up to what a task can hold.
+    """
+    return min(max(4096, -(-total // 24)), 32_768)
+
+
+def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: int = 4096, block: int | None = None) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row of ``embeddings``.
 
     Vectors link when their cosine, in double precision, is ``threshold`` or
@@ -120,6 +130,7 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: i
     if not total:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                                  F.lit(True).alias("kept"))
+    block = block or block_size(total)
     sample = stack(points.orderBy(F.xxhash64("point")).limit(most_sampled).toPandas()["unit"])
     centres, parents, radii = grow_tree(sample, -(-total // block), reach)
     narrow = radii <= reach / 2
@@ -152,34 +163,35 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: i
             row, cell = np.repeat(row, times), np.repeat(cell, times)
             other = first_block[cell] + np.arange(len(cell)) - np.repeat(np.cumsum(times) - times, times)
             mine = (first_block[own] + rows["point"].to_numpy() % parts[own])[row]
-            yield pd.DataFrame({"low": np.minimum(mine, other), "high": np.maximum(mine, other), "block": mine,
-                                "point": rows["point"].to_numpy()[row], "copies": rows["copies"].to_numpy()[row],
-                                "unit": rows["unit"].to_numpy()[row]})
+            low, high = np.minimum(mine, other), np.maximum(mine, other)
+            for at in range(0, len(row), _SENT):
+                part = slice(at, at + _SENT)
+                yield pd.DataFrame({"low": low[part], "high": high[part], "block": mine[part]}).join(
+                    rows[["point", "copies", "unit"]].iloc[row[part]].reset_index(drop=True))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Links of each vector of a block pair, counted, and the smallest vector it links with."""
         low, high = rows["low"].iat[0], rows["high"].iat[0]
         a, b = rows[rows["block"] == low], rows[rows["block"] == high]
-        out = []
+        out = [pd.DataFrame({"point": [], "other": [], "n": []})]
         if len(a) and len(b):
             x, y = stack(a["unit"]), stack(b["unit"])
-            found = []
-            for at in range(0, len(x), 512):
-                i, j = np.nonzero(x[at:at + 512] @ y.T >= threshold)
-                found.append((i + at, j))
-            i, j = (np.concatenate(f) for f in zip(*found))
-            p, q = a["point"].to_numpy()[i], b["point"].to_numpy()[j]
-            pairs = pd.DataFrame({"point": p, "other": q, "n": b["copies"].to_numpy()[j]})[p != q]
-            out = [pairs]
-            if low != high:
-                out.append(pd.DataFrame({"point": q, "other": p, "n": a["copies"].to_numpy()[i]}))
-        if not out:
-            return pd.DataFrame({"point": [], "other": [], "n": []})
-        # Connections within the block pair are kept by linking to its smallest vectors step by step.
-        pairs = pd.concat(out)
-        root = pairs.groupby("point")["other"].min()
+            step = max(1, _COMPARED // len(y))
+            for at in range(0, len(x), step):
+                i, j = np.nonzero(x[at:at + step] @ y.T >= threshold)
+                p, q = a["point"].to_numpy()[i + at], b["point"].to_numpy()[j]
+                pairs = pd.DataFrame({"point": p, "other": q, "n": b["copies"].to_numpy()[j]})[p != q]
+                if low != high:
+                    pairs = pd.concat([pairs, pd.DataFrame({"point": q, "other": p, "n": a["copies"].to_numpy()[i + at]})])
+                if len(pairs):
+                    out.append(connect(pairs))
+        return pd.concat(out)
+
+    def connect(pairs: pd.DataFrame) -> pd.DataFrame:
+        """Per vector the sum of ``n`` and the smallest vector that ``pairs`` connect it with."""
+        both = pd.concat([pairs, pairs.rename(columns={"point": "other", "other": "point"})])
+        root = both.groupby("point")["other"].min()
         root = pd.Series(np.minimum(root.to_numpy(), root.index.to_numpy()), root.index)
-        both = pairs if low != high else pd.concat([pairs, pairs.rename(columns={"point": "other", "other": "point"})])
         while True:
             reached = root.reindex(both["other"]).to_numpy()
             best = pd.Series(reached, both["point"]).groupby(level=0).min().reindex(root.index)
@@ -188,7 +200,7 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95, most_sampled: i
                 break
             root = pd.Series(best, root.index)
         n = pairs.groupby("point")["n"].sum()
-        return pd.DataFrame({"point": root.index, "other": root.to_numpy(), "n": n.reindex(root.index).to_numpy()})
+        return pd.DataFrame({"point": root.index, "other": root.to_numpy(), "n": n.reindex(root.index, fill_value=0).to_numpy()})
 
     pairs = placed.mapInPandas(visit, "low long, high long, block long, point long, copies long, unit array<double>")
     links = checkpoint(pairs.groupBy("low", "high").applyInPandas(compare, "point long, other long, n long"))

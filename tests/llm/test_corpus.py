@@ -214,6 +214,21 @@ def test_duplicates_across_many_small_nodes(spark):
     assert (tree[1] >= 0).any() and (inside == (embedding_duplicates._distances(tree[0], tree[0]) - 0.1 <= 0.3 + 1e-6)).all()
 
 
+def test_vectors_are_sent_to_few_blocks_in_small_pieces(spark, monkeypatch):
+    assert all(-(-n // embedding_duplicates.block_size(n)) <= 24 for n in (10, 50_000, 300_000, 700_000))
+    monkeypatch.setattr(embedding_duplicates, "_SENT", 7)
+    monkeypatch.setattr(embedding_duplicates, "_COMPARED", 60)
+    x = np.random.default_rng(8).normal(size=(200, 3))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    group = np.arange(200)
+    for _ in range(200):
+        group = np.where(linked, group, 999).min(1)
+    got = sorted(embedding_duplicates.link_vectors(table, most_sampled=50, block=30).collect())
+    assert [(r.n_links, r.component_id) for r in got] == list(zip((linked.sum(1) - 1).tolist(), group.tolist()))
+
+
 def test_main_text_of_pages(spark):
     pages = [(1, "u", "<nav><a>Menu</a></nav><article><h1>A &amp; B</h1><p>One<b>two</b>\n three<p>four</article><footer>end</footer>"),
              (2, None, None), (3, "", ""), (4, "x", "<div class='ad'>Buy</div><main><p>Text <a href=x>link</a>.</p>")]
