@@ -64,13 +64,14 @@ def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, partiti
     partition_by = list(partition_by)
     finish_merge(spark, path, partition_by)
     existing = read_table_if_exists(spark, path)
-    updates = checkpoint(updates)
     if existing is None:
-        merged = resolve(updates)
-    else:
-        touched = updates.select(*partition_by).distinct()
-        old = existing.join(touched, partition_by, "left_semi")
-        merged = resolve(old.select(*updates.columns).unionByName(updates))
+        # There are no old rows to lose, so nothing is staged; if this stops, the merge can be rerun.
+        _replace_partitions(resolve(updates), path, partition_by)
+        return
+    updates = checkpoint(updates)
+    touched = updates.select(*partition_by).distinct()
+    old = existing.join(touched, partition_by, "left_semi")
+    merged = resolve(old.select(*updates.columns).unionByName(updates))
     _stage(merged, path)
     rows = spark.read.parquet(_staged(path))
     _replace_partitions(rows, path, partition_by)
@@ -81,8 +82,8 @@ def latest_by(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame]
     """Resolution keeping, per key, the row with the greatest ``order`` values."""
     def resolve(df: DataFrame) -> DataFrame:
         rest = [c for c in df.columns if c not in keys]
-        best = F.max_by(F.struct(*rest), F.struct(*order, *[c for c in rest if c not in order]))
-        return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, "_r.*")
+        best = F.max(F.struct(*order, *[c for c in rest if c not in order]))
+        return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, *[F.col("_r")[c].alias(c) for c in rest])
     return resolve
 
 

@@ -65,3 +65,12 @@ def test_a_stopped_merge_loses_no_rows(spark, monkeypatch):
     merge(rows([1], 3))
     found = {(r.id, r.version) for r in spark.read.parquet(path).collect()}
     assert found == {(0, 2), (12, 2), (1, 3)} | {(i, 1) for i in range(2, 10)}
+
+
+def test_first_merge_writes_rows_once(spark, monkeypatch):
+    path = fresh_dir(spark, "first")
+    staged = []
+    monkeypatch.setattr(tables, "_stage", lambda rows, path: staged.append(path))
+    rows = spark.createDataFrame([("a", 1, None, 0), ("a", 2, "new", 0), ("b", 1, "x", 1)], "k string, v int, text string, part int")
+    tables.merge_partitions(spark, path, rows, ["part"], tables.latest_by(["k"], ["v"]))
+    assert not staged and sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("a", 2, "new", 0), ("b", 1, "x", 1)]
