@@ -105,6 +105,12 @@ def test_repeated_lines_go(docs):
     assert all(got[i].n_removed == (i > 9) for i in range(9, 39))
 
 
+def test_texts_are_digested_before_they_are_split(docs, capsys):
+    lines.split_lines(docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("xxhash64(text")  # plans list the last step first
+
+
 def test_texts_that_share_a_doc_id_keep_their_own_lines(spark):
     a, b, c = (prose(i, 12) for i in (301, 302, 303))
     rows = [(1, a, None, None, 0, None), (2, f"{b}\n{c}", None, None, 0, None), (2, f"{a}\n{b}", None, None, 0, None)]
