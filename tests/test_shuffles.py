@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteolake.operators.readings import current_readings
-from meteolake.sources.tables import FEED_SCHEMA
+from meteolake.plans import analytics
+from meteolake.sources.tables import CITY_ZONES_SCHEMA, FEED_SCHEMA
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """Readings of two cities every third day of 2016 and 2017, made up for the test."""
+    rows = []
+    for city, warmth in (("A", 280), ("B", 290)):
+        for n in range(0, 731, 3):
+            at = datetime(2016, 1, 1, 12) + timedelta(days=n)
+            rows.append((str(at), city, str(warmth + n % 7), "1000", str(40 + n % 5), "sky is clear" if n % 7 > 3 else "mist",
+                         at.replace(tzinfo=timezone.utc)))
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{tmp_path}/observations.parquet")
+    spark.createDataFrame([("A", "X", "UTC"), ("B", "X", "UTC")], CITY_ZONES_SCHEMA).write.parquet(f"{tmp_path}/city_zones.parquet")
+    return str(tmp_path)
 
 
 def test_readings_of_a_city_and_date_are_in_one_task(spark):
@@ -22,3 +38,9 @@ def test_readings_of_a_city_and_date_are_in_one_task(spark):
     finally:
         spark.conf.set(coalesce, before)
     assert len(rows) == 5
+
+
+def test_models_read_the_feed_once(spark, folder):
+    for query in (analytics.clear_sky_classifier,):
+        arguments = {"k": 2} if query is analytics.city_climate_clusters else {}
+        assert not [f for f in query(spark, folder, **arguments).inputFiles() if "observations" in f]
