@@ -41,6 +41,6 @@ def test_readings_of_a_city_and_date_are_in_one_task(spark):
 
 
 def test_models_read_the_feed_once(spark, folder):
-    for query in (analytics.clear_sky_classifier,):
+    for query in (analytics.clear_sky_classifier, analytics.city_climate_clusters):
         arguments = {"k": 2} if query is analytics.city_climate_clusters else {}
         assert not [f for f in query(spark, folder, **arguments).inputFiles() if "observations" in f]
