@@ -141,22 +141,21 @@ def trailing_totals(df: DataFrame, keys: Sequence[str], seconds: str, cols: Sequ
     """Adds ``win_<col>``: the sum of ``col`` over the key's rows with
     ``seconds`` in (t - span, t], for each row at t (``seconds`` unique per key).
 
-    Exact for any number of rows per key and span: running totals at t
-    minus running totals at the last row at or before t - span, found by
-    carrying totals forward over the rows merged with one probe per row.
+    Time is cut into slices of one span.  A row enters the sum in its own slice
+    and leaves it one span later, in the next; when a slice begins, the sum holds
+    exactly the rows that leave it in that slice.  So each slice is summed alone,
+    and holds at most two rows for every second of the span.
     """
     keys = list(keys)
-    tot = running_totals(df, keys, seconds, cols)
-    cum = F.struct(*[F.col(f"cum_{c}").alias(c) for c in cols])
-    actual = tot.select(*keys, (F.col(seconds) * 2).alias("_k"), cum.alias("_cum"),
-                        F.lit(None).cast("long").alias("_probe_for"))
-    probes = tot.select(*keys, ((F.col(seconds) - span_seconds) * 2 + 1).alias("_k"),
-                        F.lit(None).cast(actual.schema["_cum"].dataType).alias("_cum"),
-                        F.col(seconds).cast("long").alias("_probe_for"))
-    before = (carry_forward(actual.unionByName(probes), keys, "_k", "_cum", name="_before")
-              .where(F.col("_probe_for").isNotNull())
-              .select(*keys, F.col("_probe_for").alias(seconds), "_before"))
-    joined = tot.join(before, [*keys, seconds], "left")
-    return (joined.withColumns({f"win_{c}": F.col(f"cum_{c}") - F.coalesce(F.col("_before")[c], F.lit(0))
-                                for c in cols})
-            .drop("_before", *[f"cum_{c}" for c in cols]))
+    leaving = F.col("_leaves")
+    events = (df.withColumn("_leaves", F.explode(F.array(F.lit(False), F.lit(True))))
+              .withColumn("_at", F.col(seconds) + F.when(leaving, span_seconds).otherwise(0))
+              .withColumn("_slice", F.floor(F.col("_at") / span_seconds)))
+    # What the sums don't need isn't sent with the rows that leave.
+    events = events.withColumns({c: F.when(~leaving, F.col(c)) for c in df.columns if c not in (*keys, *cols)})
+    whole = Window.partitionBy(*keys, "_slice")
+    so_far = (whole.orderBy("_at", F.desc("_leaves"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (events.withColumns({f"win_{c}": F.coalesce(F.sum(F.when(leaving, F.col(c))).over(whole), F.lit(0))
+                                + F.sum(F.when(leaving, -F.col(c)).otherwise(F.col(c))).over(so_far) for c in cols})
+            .where(~leaving).drop("_leaves", "_at", "_slice"))

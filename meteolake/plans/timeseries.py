@@ -93,10 +93,8 @@ def interpolated_temperature(spark: SparkSession, input_dir: str,
 def rolling_24h_temperature(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each reading with a temperature, the city's mean over (t - 24 h, t].
 
-    Computed as running totals at t minus those at the last reading at or
-    before t - 24 h, so no task needs a whole city-day, however often a city
-    reports.  The relative rounding error of the difference is about the
-    machine epsilon times (a city's readings / readings in 24 hours).
+    Computed as running totals of the readings that enter and leave the window,
+    so the work does not grow with the number of readings in 24 hours.
     """
     cur = _current(spark, input_dir, ("temperature",)).where(F.col("temperature").isNotNull())
     x = cur.withColumns({"_s": epoch_seconds("ts_utc"),

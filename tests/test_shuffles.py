@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteolake.operators.readings import current_readings
+from meteolake.operators.sequence import trailing_totals
 from meteolake.plans import analytics
+from meteolake.plans.timeseries import reporting_sessions
 from meteolake.sources.tables import CITY_ZONES_SCHEMA, FEED_SCHEMA
 
 
@@ -44,3 +46,14 @@ def test_models_read_the_feed_once(spark, folder):
     for query in (analytics.clear_sky_classifier, analytics.city_climate_clusters):
         arguments = {"k": 2} if query is analytics.city_climate_clusters else {}
         assert not [f for f in query(spark, folder, **arguments).inputFiles() if "observations" in f]
+
+
+def test_trailing_totals_and_sessions_need_no_join(spark):
+    rows = spark.createDataFrame([("A", s, 1.0) for s in (0, 5, 10, 15, 24, 100)], "k string, s long, v double")
+    totals = trailing_totals(rows, ["k"], "s", ["v"], 10)
+    assert [r.win_v for r in totals.orderBy("s").collect()] == [1, 2, 2, 2, 2, 1]
+    readings = spark.createDataFrame([("A", datetime(2016, 1, 1, 22)), ("A", datetime(2016, 1, 2, 1)), ("A", datetime(2016, 1, 2, 5))],
+                                     "city string, ts_utc timestamp_ntz")
+    sessions = reporting_sessions(readings)
+    assert [(r.session_start.hour, r.session_end.hour, r.readings) for r in sessions.orderBy("session_start").collect()] == [(22, 1, 2), (5, 5, 1)]
+    assert all("Join" not in df._jdf.queryExecution().toString() for df in (totals, sessions))
