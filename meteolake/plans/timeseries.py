@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.calendar import epoch_seconds, utc_hour
 from meteolake.operators.clearsky import MIN_CLEAR_HOURS
 from meteolake.operators.readings import current_readings
-from meteolake.operators.sequence import carry_forward, islands, previous_row, trailing_totals
+from meteolake.operators.sequence import islands, previous_row, trailing_totals
 from meteolake.plans.common import localized_facts
 from meteolake.sources.tables import read_observations
 
@@ -141,13 +141,22 @@ def reporting_sessions(readings: DataFrame, gap_hours: float = GAP_HOURS) -> Dat
     Columns ``city, session_start, session_end, readings``.  ``readings``
     must be distinct on (city, ts_utc).
     """
-    seq = previous_row(readings.select("city", "ts_utc"), ["city"], "ts_utc")
-    new = F.col("prev_ts_utc").isNull() | (
-        (epoch_seconds("ts_utc") - epoch_seconds("prev_ts_utc")) > gap_hours * 3600)
-    marked = seq.withColumn("_start", F.when(new, F.col("ts_utc")))
-    filled = carry_forward(marked, ["city"], "ts_utc", "_start", name="session_start")
-    return (filled.groupBy("city", "session_start")
-            .agg(F.max("ts_utc").alias("session_end"), F.count(F.lit(1)).alias("readings")))
+    # Sessions are found within UTC dates first.  Few remain of a date, however many
+    # readings it has, and those are joined across midnight.
+    gap = gap_hours * 3600
+    parts = readings.select("city", F.to_date("ts_utc").alias("_date"), F.col("ts_utc").alias("_start"), F.col("ts_utc").alias("_end"),
+                            F.lit(1).cast("long").alias("_n"))
+    return (_joined_sessions(_joined_sessions(parts, ["city", "_date"], gap), ["city"], gap)
+            .select("city", F.col("_start").alias("session_start"), F.col("_end").alias("session_end"), F.col("_n").alias("readings")))
+
+
+def _joined_sessions(parts: DataFrame, keys: list[str], gap_seconds: float) -> DataFrame:
+    """Joins the parts of sessions (``_start, _end, _n``) that silences of at most ``gap_seconds`` separate within ``keys``."""
+    w = Window.partitionBy(*keys).orderBy("_start")
+    silence = epoch_seconds("_start") - epoch_seconds(F.lag("_end").over(w))
+    return (parts.withColumn("_new", F.when(silence <= gap_seconds, 0).otherwise(1))
+            .withColumn("_session", F.sum("_new").over(w)).groupBy(*keys, "_session")
+            .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_n")))
 
 
 def city_reporting_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
