@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.cleaning import (
-    measure_problem, normalize_city, parse_decimal, parse_utc_datetime,
-)
+from meteolake.functions.cleaning import decimal_value, finite, measure_problem, normalize_city, parse_utc_datetime
+from meteolake.session import stored
 from meteolake.sources.tables import read_observations
 
 MEASURES = ("temperature", "pressure", "humidity")
@@ -22,46 +21,44 @@ LANDED_COLUMNS = ["city", "ts_utc", "temperature", "pressure", "humidity", "weat
                   "received_at"]
 
 
-def _reason(raw: DataFrame) -> F.Column:
-    problems = [F.when(parse_utc_datetime("datetime").isNull(), F.lit("malformed datetime"))]
-    problems += [F.when(measure_problem(m), F.lit(f"malformed {m}")) for m in MEASURES]
-    return F.concat_ws("; ", *problems)
-
-
 def typed_deliveries(raw: DataFrame) -> DataFrame:
     """Raw feed rows with a ``reason`` column (empty when the row parses) and typed values.
 
     Columns: the landed columns, ``ts_date`` (UTC date, the partition key),
-    ``reason`` and the raw ``datetime`` text.
+    ``reason`` and, if there is one, the ``raw`` row.
     """
-    return raw.select(
-        normalize_city("city").alias("city"),
-        parse_utc_datetime("datetime").alias("ts_utc"),
-        *[parse_decimal(m).alias(m) for m in MEASURES],
-        "weather_description", "received_at",
-        _reason(raw).alias("reason"),
-        F.struct(*raw.columns).alias("raw"),
-    ).withColumn("ts_date", F.to_date("ts_utc"))
+    # Texts are parsed once, in a step of their own, since what follows uses each value several times.
+    parsed = raw.withColumns({"_ts": parse_utc_datetime("datetime"), **{f"_{m}": decimal_value(m) for m in MEASURES}})
+    values = {m: F.when(finite(F.col(f"_{m}")), F.col(f"_{m}")) for m in MEASURES}
+    problems = [F.when(F.col("_ts").isNull(), F.lit("malformed datetime"))]
+    problems += [F.when(measure_problem(m, values[m]), F.lit(f"malformed {m}")) for m in MEASURES]
+    return parsed.withColumn("reason", F.concat_ws("; ", *problems)).select(
+        normalize_city("city").alias("city"), F.col("_ts").alias("ts_utc"), *[v.alias(m) for m, v in values.items()],
+        "weather_description", "received_at", "reason",
+        F.when(F.col("reason") != "", F.struct(*raw.columns)).alias("raw"), F.to_date("_ts").alias("ts_date"))
+
+
+def split_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(landed, quarantined) rows of :func:`typed_deliveries`."""
+    landed = typed.where(F.col("reason") == "").select(*LANDED_COLUMNS, "ts_date")
+    quarantined = typed.where(F.col("reason") != "").select("raw.*", "reason")
+    return landed, quarantined
 
 
 def split_deliveries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(landed, quarantined) for distinct raw rows."""
-    typed = typed_deliveries(raw.distinct())
-    landed = typed.where(F.col("reason") == "").select(*LANDED_COLUMNS, "ts_date")
-    quarantined = typed.where(F.col("reason") != "").select("raw.*", "reason")
-    return landed, quarantined
+    return split_typed(typed_deliveries(raw.distinct()))
 
 
 def land_feed(raw: DataFrame, landing_dir: str, quarantine_dir: str) -> None:
     """Writes the landed table partitioned by UTC date, replacing any earlier
     landing of the same folder, and the quarantine beside it.
 
-    Rows are range-partitioned by (date, city, time) before the write, so
-    each output file covers a contiguous slice and a busy city-day is split
-    across files rather than sent to one task.
+    Rows are dealt by date before the write, small dates together and large
+    ones over several tasks and files.
     """
-    landed, quarantined = split_deliveries(raw)
-    (landed.repartitionByRange("ts_date", "city", "ts_utc").write.mode("overwrite")
+    landed, quarantined = split_typed(stored(typed_deliveries(raw.distinct()), "typed-deliveries"))
+    (landed.hint("rebalance", F.col("ts_date")).write.mode("overwrite")
      .partitionBy("ts_date").parquet(landing_dir))
     quarantined.write.mode("overwrite").parquet(quarantine_dir)
 
