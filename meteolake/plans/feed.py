@@ -79,7 +79,8 @@ def delivery_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def corrected_readings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Readings delivered with differing rows: versions, first and last delivery, winning raw values."""
     obs = read_observations(spark, input_dir)
-    distinct = obs.distinct()
+    # Dealt once, all deliveries of a reading are in one task, for both steps that follow.
+    distinct = obs.repartition("city", "datetime").distinct()
     values = F.struct("received_at", "temperature", "pressure", "humidity", "weather_description")
     return (distinct.groupBy("city", "datetime")
             .agg(F.count(F.lit(1)).alias("versions"), F.min("received_at").alias("first_received"),
