@@ -50,7 +50,9 @@ def merge_deliveries(spark: SparkSession, table_path: str, deliveries: DataFrame
     UTC-date partitions the deliveries touch are rewritten.
     """
     rows = deliveries.select(*LANDED_COLUMNS).withColumn("ts_date", F.to_date("ts_utc"))
-    merge_partitions(spark, table_path, rows, ["ts_date"], latest_by(["city", "ts_utc"], ["received_at"]))
+    latest = latest_by(["city", "ts_date", "ts_utc"], ["received_at"])
+    # Dealt by city and date, rows are sorted once, and lie close to their partition when they are written.
+    merge_partitions(spark, table_path, rows, ["ts_date"], lambda both: latest(both.repartition("city", "ts_date")))
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:

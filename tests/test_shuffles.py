@@ -7,11 +7,14 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from meteolake.operators.dimension import city_dimension
 from meteolake.operators.readings import current_readings
 from meteolake.operators.sequence import trailing_totals
 from meteolake.plans import analytics
+from meteolake.plans.publish import merge_deliveries
 from meteolake.plans.timeseries import reporting_sessions
-from meteolake.sources.tables import CITY_ZONES_SCHEMA, FEED_SCHEMA
+from meteolake.sources.tables import CITY_ZONES_SCHEMA, FEED_SCHEMA, read_city_zones, read_observations, table_exists
+from meteolake.streaming import jobs
 
 
 @pytest.fixture
@@ -57,3 +60,13 @@ def test_trailing_totals_and_sessions_need_no_join(spark):
     sessions = reporting_sessions(readings)
     assert [(r.session_start.hour, r.session_end.hour, r.readings) for r in sessions.orderBy("session_start").collect()] == [(22, 1, 2), (5, 5, 1)]
     assert all("Join" not in df._jdf.queryExecution().toString() for df in (totals, sessions))
+
+
+def test_stream_batches_are_parsed_once(spark, folder, tmp_path):
+    # A made-up delivery whose humidity is no number, sent twice.
+    bad = ("2016-01-01 13:00:00", "A", "280", "1000", "wet", "mist", datetime(2016, 1, 1, 13, tzinfo=timezone.utc))
+    batch = read_observations(spark, folder).unionByName(spark.createDataFrame([bad, bad], FEED_SCHEMA))
+    landed = jobs._land_batch(batch, f"{tmp_path}/state", 0)
+    assert not [f for f in landed.inputFiles() if "observations" in f]
+    assert landed.count() == 488
+    assert [r.reason for r in spark.read.parquet(f"{tmp_path}/state/quarantine").collect()] == ["malformed humidity"]
