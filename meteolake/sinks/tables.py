@@ -35,6 +35,11 @@ def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Overwrites those partitions of the table at ``path`` that ``rows`` belong to, for rows that can be computed anew."""
+    _replace_partitions(rows, path, partition_by)
+
+
 def _staged(path: str) -> str:
     # Readers of the table skip names that begin with an underscore.
     return f"{path}/_merge"

@@ -70,3 +70,9 @@ def test_stream_batches_are_parsed_once(spark, folder, tmp_path):
     assert not [f for f in landed.inputFiles() if "observations" in f]
     assert landed.count() == 488
     assert [r.reason for r in spark.read.parquet(f"{tmp_path}/state/quarantine").collect()] == ["malformed humidity"]
+
+
+def test_hourly_windows_need_no_second_copy_of_the_readings(spark, folder, tmp_path):
+    windows = jobs.stream_hourly_country_temperature(spark, folder, state_dir=f"{tmp_path}/state")
+    assert windows.count() == 244
+    assert not table_exists(spark, f"{tmp_path}/state/hours")
