@@ -4,7 +4,7 @@ Every vector starts with its best neighbours within a few random blocks.  In eac
 round the neighbours of a vector, in both directions, are introduced to each
 other by Spark joins, and everyone keeps the best found so far.  Queries then
 search greedily: from their own node they visit the neighbours of the best nodes
-found until a round has no better ones or the hops are used up.
+found, hop by hop, and share what they reach with the other queries of their block.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from meteolake.llm.vectors import stack, usable_vectors
 from meteolake.session import checkpoint
 
 BLOCK = 1024  # nodes handled together in one group
+PART = 1 << 16  # nodes that a search task holds at most, about
+_HELD = 1 << 20  # scores held before the best are chosen
 _EDGE = "node long, other long, score float"
 
 
@@ -35,15 +37,16 @@ def _best(node: np.ndarray, other: np.ndarray, score: np.ndarray, k: int) -> pd.
 
 def _keep_best(edges: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    return (edges.groupBy("node", "other").agg(F.max("score").alias("score"))
+    # Dealt by node once, for both steps.
+    return (edges.repartition("node").groupBy("node", "other").agg(F.max("score").alias("score"))
             .withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k).drop("_rank"))
 
 
-def _cogroup(left: DataFrame, right: DataFrame, function, schema: str) -> DataFrame:
-    """``function`` on the rows of both tables with the same ``block``."""
+def _cogroup(left: DataFrame, right: DataFrame, function, schema: str, *keys: str) -> DataFrame:
+    """``function`` on the rows of both tables with the same ``keys``."""
     # Tables that stem from one another share column identities, which a cogroup can't tell apart.
     right = right.select(*[F.col(c).alias(f"{c}_") for c in right.columns]).toDF(*right.columns)
-    return left.groupBy("block").cogroup(right.groupBy("block")).applyInPandas(function, schema)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(function, schema)
 
 
 def _block(column: str, n_blocks: int) -> Column:
@@ -80,7 +83,7 @@ def neighbour_graph(nodes: DataFrame, total: int, degree: int, rounds: int) -> D
             i, j = i[different], j[different]
             found.append((near[i], near[j], scores[i, j]))
             held += len(i)
-            if held > 4_000_000:  # what is not among a node's best here is not among its best at all
+            if held > _HELD:  # what is not among a node's best here is not among its best at all
                 best = _best(*(np.concatenate(c) for c in zip(*found)), degree)
                 found, held = [tuple(best[c].to_numpy() for c in best)], 0
         best = _best(*(np.concatenate(c) for c in zip(*found)), degree)
@@ -102,37 +105,52 @@ def neighbour_graph(nodes: DataFrame, total: int, degree: int, rounds: int) -> D
         worst = graph.groupBy("node").agg(F.when(F.count("*") >= degree, F.min("score")).otherwise(float("-inf")).alias("worst"))
         known = (edges.select("block", "node").distinct().join(nodes.join(worst, "node", "left"), "node")
                  .withColumn("worst", F.coalesce("worst", F.lit(float("-inf")))))
-        better = _cogroup(edges, known, introduce, _EDGE)
+        better = _cogroup(edges, known, introduce, _EDGE, "block")
         graph = graph.unionByName(better)
     return checkpoint(_keep_best(graph, degree))
 
 
-def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, n_blocks: int, beam: int, hops: int) -> DataFrame:
-    """``query, node, score``: the ``beam`` best nodes that greedy search finds from each of ``queries`` (nodes)."""
-    both = graph.select("node", "other").unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-    found = queries.select("query", F.col("query").alias("node"), F.lit(0.0).cast("float").alias("score"), F.lit(True).alias("fresh"))
+def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, n_blocks: int, n_parts: int, beam: int, hops: int) -> DataFrame:
+    """``query, node, score``: the ``beam`` best nodes that greedy search finds from each of ``queries`` (nodes).
 
-    def visit(key: tuple, reached: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(known["node"].to_numpy())
-        ids, x = known["node"].to_numpy()[order], stack(known["vector"], np.float32)[order]
+    Queries search in blocks.  What one of a block reaches is scored for all of
+    them, and is sent to the block once, in parts that a task can hold.
+    """
+    both = checkpoint(graph.select("node", "other").unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct())
+    block = _block("query", n_blocks).alias("block")
+    own = F.aggregate(F.slice("asked", 1, F.size("asked") - 1), F.lit(0.0), lambda a, v: a + v * v).cast("float")
+    asks = checkpoint(nodes.withColumnsRenamed({"node": "query", "vector": "asked"}).join(queries, "query"))
+    found = asks.select("query", F.col("query").alias("node"), own.alias("score"), F.lit(True).alias("fresh"))
+    asks = asks.select("query", "asked", block, F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part"))
+    sent = None
+
+    def visit(key: tuple, asks: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         parts = []
-        for query, rows in reached.groupby("query"):
-            at = np.searchsorted(ids, rows["node"].to_numpy())
-            asks = x[np.searchsorted(ids, query)].copy()
-            asks[-1] = 0
-            scores = x[at] @ asks
-            top = np.argsort(-scores, kind="stable")[:beam]
-            parts.append(pd.DataFrame({"query": query, "node": ids[at[top]], "score": scores[top],
-                                       "fresh": ~rows["seen"].to_numpy()[top]}))
-        return pd.concat(parts)
-
+        if len(asks) and len(known):
+            ids, x, y = known["node"].to_numpy(), stack(known["vector"], np.float32), stack(asks["asked"], np.float32).copy()
+            y[:, -1] = 0
+            k, step = min(beam, len(ids)), max(1, _HELD // len(ids))
+            for at in range(0, len(y), step):
+                scores = y[at:at + step] @ x.T
+                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                parts.append(pd.DataFrame({"query": np.repeat(asks["query"].to_numpy()[at:at + step], k), "node": ids[top].ravel(),
+                                           "score": np.take_along_axis(scores, top, 1).ravel()}))
+        return pd.concat(parts) if parts else pd.DataFrame({"query": [], "node": [], "score": []})
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     for _ in range(hops):
-        next_to = found.where("fresh").join(both, "node").select("query", F.col("other").alias("node"), F.lit(False).alias("seen"))
-        reached = (next_to.unionByName(found.select("query", "node", F.lit(True).alias("seen")))
-                   .groupBy("query", "node").agg(F.max("seen").alias("seen")).withColumn("block", _block("query", n_blocks)))
-        wanted = reached.select("block", "node").unionByName(reached.select("block", F.col("query").alias("node"))).distinct()
-        found = checkpoint(_cogroup(reached, wanted.join(nodes, "node"), visit,
-                                    "query long, node long, score float, fresh boolean"))
+        opened = found.where("fresh").select(block, "node").distinct()
+        reached = opened.join(both, "node").select("block", F.col("other").alias("node")).distinct()
+        if sent is not None:
+            reached = reached.join(sent, ["block", "node"], "left_anti")
+        reached = checkpoint(reached)
+        sent = reached if sent is None else sent.unionByName(reached)
+        scored = _cogroup(asks, reached.join(nodes, "node").withColumn("part", _block("node", n_parts)), visit,
+                          "query long, node long, score float", "block", "part")
+        merged = scored.withColumn("fresh", F.lit(True)).unionByName(found.withColumn("fresh", F.lit(False)))
+        # Dealt by query once, for both steps.
+        found = checkpoint(merged.repartition("query").groupBy("query", "node").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+                           .withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= beam).drop("_rank"))
     return found.select("query", "node", "score")
 
 
@@ -161,7 +179,8 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 20, degree: int =
     asking = usable.where(is_query).join(distinct.select("vector", "node"), "vector").select("vec_id", "vector", "node")
     asking = checkpoint(asking.withColumnsRenamed({"vec_id": "query_id", "vector": "asked", "node": "query"}))
     starts = asking.select("query").distinct()
-    found = _search(starts, nodes, graph, max(1, -(-starts.count() // BLOCK)), max(beam, 2 * k), hops)
+    parts = max(-(-total // PART), min(8, -(-total // BLOCK)))
+    found = _search(starts, nodes, graph, max(1, -(-starts.count() // BLOCK)), parts, max(beam, 2 * k), hops)
     # Single precision chose the nodes; a few more than asked for make up for its rounding.
     close = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     found = found.withColumn("_rank", F.row_number().over(close)).where(F.col("_rank") <= 2 * k).select("query", "node")

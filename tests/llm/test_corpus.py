@@ -201,6 +201,18 @@ def test_vectors_equal_brute_force(spark):
     assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
 
 
+def test_neighbours_are_found_across_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 400)
+    monkeypatch.setattr(neighbours, "PART", 700)
+    x = np.random.default_rng(6).normal(size=(3000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=5, degree=5, beam=10).collect()
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(i)) for q in range(0, 3000, 20) for i in np.argsort(-scores[q], kind="stable")[:5]}
+    assert len(found) == 750 and len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
+
+
 def test_duplicates_across_many_small_nodes(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1200, 6))
