@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meteolake.functions.cleaning import decimal_value
 from meteolake.operators.aggregate import group_extrema, group_mean, group_statistics, group_stddev
 from meteolake.operators.ranking import collect_ranked_lists, explode_ranked_lists, rank_ordinal
 from meteolake.operators import steps
@@ -45,3 +46,11 @@ def test_named_steps(spark):
     assert steps.filter_months(out).count() == 1
     with pytest.raises(Exception, match="malformed measure"):
         steps.parse_measurements(spark.createDataFrame([("x",)], "raw string")).collect()
+
+
+def test_decimal_texts(spark):
+    # Made-up cells; the Java parser takes some of those that are no decimals.
+    good = {"1.5": 1.5, " 1.5": 1.5, "5 ": 5.0, "5.": 5.0, ".5": 0.5, "+5": 5.0, "-1E+05": -1e5, "1e999": float("inf")}
+    bad = ["0x1p3", "0X1P3", "1d", "1f", "NaN", "Infinity", "", "-", "1e", "1 2", "\x1f5", "\u0665", "1_0", "--5", None]
+    cells = spark.createDataFrame([(c,) for c in [*good, *bad]], "cell string")
+    assert {r.cell: r.value for r in cells.select("cell", decimal_value("cell").alias("value")).collect()} == good | dict.fromkeys(bad)
